@@ -251,67 +251,3 @@ def cohort_retention_matrix(
             rate(F.coalesce(F.col("active_users"), F.lit(0)), F.col("cohort_size")).alias("rate"),
         )
     )
-
-
-ENGAGEMENT_REPORT_SQL = """
-WITH pa AS (
-  SELECT CAST(date_trunc('month', activity_timestamp) AS DATE) AS year_month,
-         user_id, product_id, activity_type
-  FROM activity_log WHERE product_id IS NOT NULL
-), um AS (
-  SELECT year_month, user_id, COUNT(*) AS total_activities
-  FROM pa GROUP BY year_month, user_id
-), mau AS (
-  SELECT year_month, COUNT(DISTINCT user_id) AS mau FROM pa GROUP BY year_month
-), firsts AS (
-  SELECT user_id, MIN(CAST(date_trunc('month', activity_timestamp) AS DATE)) AS fm
-  FROM activity_log WHERE user_id IS NOT NULL GROUP BY user_id
-), ret AS (
-  SELECT f.fm AS year_month, COUNT(DISTINCT f.user_id) AS new_users,
-         COUNT(DISTINCT a.user_id) AS returning_users
-  FROM firsts f LEFT JOIN activity_log a
-    ON f.user_id = a.user_id
-   AND CAST(date_trunc('month', a.activity_timestamp) AS DATE) = CAST(f.fm + INTERVAL 1 MONTH AS DATE)
-  GROUP BY f.fm
-), av AS (
-  SELECT year_month, AVG(total_activities) AS avg_activities_per_user FROM um GROUP BY year_month
-), pv AS (
-  SELECT year_month, product_id, COUNT(DISTINCT user_id) AS unique_views
-  FROM pa WHERE activity_type = 'view_product' GROUP BY year_month, product_id
-), rk AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY year_month ORDER BY unique_views DESC, product_id) AS rnk
-  FROM pv
-), tp AS (
-  SELECT year_month,
-         LIST(product_id ORDER BY rnk) AS top_3_products,
-         LIST(unique_views ORDER BY rnk) AS top_3_view_counts
-  FROM rk WHERE rnk <= 3 GROUP BY year_month
-)
-SELECT m.year_month, CAST(m.mau AS BIGINT) AS mau,
-       CAST(COALESCE(r.returning_users * 100.0 / NULLIF(r.new_users, 0), 0) AS DOUBLE) AS retention_rate,
-       CAST(a.avg_activities_per_user AS DOUBLE) AS avg_activities_per_user,
-       t.top_3_products, t.top_3_view_counts
-FROM mau m
-LEFT JOIN ret r ON m.year_month = r.year_month
-LEFT JOIN av a ON m.year_month = a.year_month
-LEFT JOIN tp t ON m.year_month = t.year_month
-ORDER BY m.year_month NULLS LAST
-"""
-
-COHORT_RETENTION_MATRIX_SQL = """
-WITH um AS (
-  SELECT DISTINCT user_id, CAST(date_trunc('month', activity_timestamp) AS DATE) AS m
-  FROM activity_log WHERE user_id IS NOT NULL AND activity_timestamp IS NOT NULL
-), f AS (SELECT user_id, MIN(m) AS c FROM um GROUP BY user_id),
-sz AS (SELECT c, COUNT(*) AS n FROM f GROUP BY c),
-lm AS (SELECT MAX(CAST(date_trunc('month', activity_timestamp) AS DATE)) AS l FROM activity_log),
-g AS (SELECT c, n, k FROM sz, range(1, 13) t(k), lm WHERE c + to_months(CAST(k AS INTEGER)) <= l),
-act AS (
-  SELECT f.c, CAST(datediff('month', f.c, um.m) AS INTEGER) AS k, COUNT(*) AS a
-  FROM f JOIN um USING (user_id) GROUP BY 1, 2
-)
-SELECT g.c AS year_month, CAST(g.k AS INTEGER) AS months_after, CAST(g.n AS BIGINT) AS cohort_size,
-       CAST(COALESCE(act.a, 0) AS BIGINT) AS active_users,
-       CAST(100.0 * COALESCE(act.a, 0) / g.n AS DOUBLE) AS rate
-FROM g LEFT JOIN act ON act.c = g.c AND act.k = g.k
-"""
