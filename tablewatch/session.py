@@ -9,6 +9,7 @@ partitions and choose broadcast joins from measured sizes at run time.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs that cut lineage or keep stream state need a
-    folder every executor can reach, which only the deployment can name.
+    Jobs that keep stream state, cut lineage or stage intermediate tables put
+    them here, because every executor can reach it. When the setting is unset
+    and Spark runs in local mode (a single machine, as in tests), a fresh
+    local folder is made and set; on a cluster an unset value is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+    root = tempfile.mkdtemp(prefix="tablewatch-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
