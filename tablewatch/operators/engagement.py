@@ -58,7 +58,7 @@ def monthly_active_users(user_months: DataFrame) -> DataFrame:
     return user_months.groupBy("year_month").agg(F.count("user_id").alias("mau"))
 
 
-def _user_months_all(log: DataFrame, ts_col: str) -> DataFrame:
+def user_months_all(log: DataFrame, ts_col: str) -> DataFrame:
     """Distinct (user, month) pairs of known users over the whole log; month may be NULL."""
     return (
         log.where(F.col("user_id").isNotNull())
@@ -75,13 +75,17 @@ def first_activity_month(log: DataFrame, ts_col: str = "activity_timestamp") ->
 
 
 def returning_users(log: DataFrame, ts_col: str = "activity_timestamp") -> DataFrame:
-    """Whether each known user was active in the calendar month right after their first.
+    """Whether each known user was active in the calendar month right after their first."""
+    return returning_users_from_months(user_months_all(log, ts_col))
 
-    Both sides come from one distinct (user, month) aggregate, which Spark
-    plans once and reuses. The join keys are the user and the month, so a user
-    matches at most one row and the join cannot multiply rows.
+
+def returning_users_from_months(months: DataFrame) -> DataFrame:
+    """``returning_users`` from distinct (user_id, year_month) pairs of known users.
+
+    Both sides come from the one distinct pair relation, which Spark plans once
+    and reuses. The join keys are the user and the month, so a user matches at
+    most one row and the join cannot multiply rows.
     """
-    months = _user_months_all(log, ts_col)
     firsts = months.groupBy("user_id").agg(F.min("year_month").alias("first_activity_month"))
     nxt = months.where(F.col("year_month").isNotNull()).select(
         F.col("user_id").alias("_u"), F.col("year_month").alias("_m")
@@ -190,12 +194,29 @@ def engagement_report(
     cohorts but no product rows do not appear; their cohorts are still counted.
     """
     activity = product_activity(log, ts_col)
-    user_months = user_month_activity(activity)
+    return assemble_report(
+        user_month_activity(activity),
+        product_unique_views(activity, view_type),
+        user_months_all(log, ts_col),
+        k,
+    )
+
+
+def assemble_report(
+    user_months: DataFrame, views: DataFrame, cohort_months: DataFrame, k: int = 3
+) -> DataFrame:
+    """Build the report from its three grains.
+
+    ``user_months`` holds (year_month, user_id, total_activities) of product
+    rows, ``views`` (year_month, product_id, unique_views) and
+    ``cohort_months`` the distinct (user_id, year_month) pairs of the whole
+    log. All three are far smaller than the log, which is what lets the
+    incremental job keep them as state and rebuild the report from them.
+    """
     mau = monthly_active_users(user_months)
-    retention = retention_rate(mau, cohort_retention(returning_users(log, ts_col)))
+    retention = retention_rate(mau, cohort_retention(returning_users_from_months(cohort_months)))
     avg = avg_activities_per_user(user_months).withColumnRenamed("year_month", "_am")
-    tops = top_product_arrays(top_products(product_unique_views(activity, view_type), k))
-    tops = tops.withColumnRenamed("year_month", "_tm")
+    tops = top_product_arrays(top_products(views, k)).withColumnRenamed("year_month", "_tm")
     # retention_rate keeps the NULL month row; join it back with a null-safe key.
     retention = retention.withColumnRenamed("year_month", "_rm")
     out = (
@@ -221,7 +242,7 @@ def cohort_retention_matrix(
     Offsets run only while the cohort month plus the offset is not after the
     log's latest month, which enters as a scalar subquery (one value, no join).
     """
-    months = _user_months_all(log, ts_col).where(F.col("year_month").isNotNull())
+    months = user_months_all(log, ts_col).where(F.col("year_month").isNotNull())
     firsts = months.groupBy("user_id").agg(F.min("year_month").alias("cohort"))
     last_month = log.select(F.max(month_start(F.col(ts_col)))).scalar()
     sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
