@@ -269,3 +269,131 @@ def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_reading_updates(spark: SparkSession, base: str) -> DataFrame:
     return SE.latest_versions(_readings(spark, base))
+
+
+# Configured rules -----------------------------------------------------------
+
+def validate_check_rules(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import rules as RU
+
+    tables = {"sensor_readings": _readings(spark, base), "activity_log": _log(spark, base)}
+    return RU.validate_check_rules(spark, read_named(spark, base, "check_rules"), tables)
+
+
+def rule_driven_suite(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import rules as RU
+
+    return RU.rule_driven_suite(
+        spark, read_named(spark, base, "check_rules"), _slice(spark, base), "sensor_readings", AS_OF
+    )
+
+
+# Approximate statistics -----------------------------------------------------
+
+def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import approx as AP
+
+    return AP.approx_monthly_active_users(_log(spark, base))
+
+
+def approx_product_unique_views(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import approx as AP
+
+    return AP.approx_product_unique_views(_log(spark, base))
+
+
+def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import approx as AP
+
+    return AP.approx_top_products(_log(spark, base))
+
+
+def approx_reading_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import approx as AP
+
+    return AP.approx_quantiles(_readings(spark, base), "sensor_id", "reading")
+
+
+def sampled_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import approx as AP
+
+    return AP.sampled_quality_profile(_slice(spark, base))
+
+
+# Jobs with outputs --------------------------------------------------------------
+
+def _out(spark: SparkSession, label: str) -> str:
+    from tablewatch.session import scratch_path
+
+    return scratch_path(spark, label)
+
+
+def daily_quality_run(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import quality_jobs as QJ
+    from tablewatch.sources import sinks
+
+    out = _out(spark, "daily-quality")
+    QJ.daily_quality_run(
+        _readings(spark, base), AS_OF, CONFIG, "DQ",
+        metrics_path=f"{out}/metrics", results_path=f"{out}/results", outbox_path=f"{out}/outbox",
+    )
+    return sinks.read_by_run_date(spark, f"{out}/outbox").drop("run_date")
+
+
+def quality_history(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import quality_jobs as QJ
+
+    return QJ.backfill_history(spark, _readings(spark, base), _out(spark, "quality-history"), CONFIG)
+
+
+def sink_metrics(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.sources import sinks
+
+    path = f"{_out(spark, 'metrics')}/metrics"
+    readings = _readings(spark, base)
+    for as_of in (_dt.date(2024, 12, 25), AS_OF, _dt.date(2024, 12, 25)):
+        prof = QU.quality_profile(QU.recent_rows(readings, CONFIG.ts_col, as_of), CONFIG)
+        sinks.write_metrics(prof, path, as_of)
+    return sinks.read_by_run_date(spark, path).select(
+        "run_date", "row_count", "null_count", "min_value", "max_value", "mean", "stddev", "duplicate_count"
+    )
+
+
+def sink_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import quality_jobs as QJ
+    from tablewatch.sources import sinks
+
+    path = f"{_out(spark, 'outbox')}/outbox"
+    readings = _readings(spark, base)
+    for as_of in (AS_OF, _dt.date(2024, 12, 25), _dt.date(2024, 12, 25)):
+        QJ.daily_quality_run(readings, as_of, CONFIG, "DQ", outbox_path=path)
+    return sinks.read_by_run_date(spark, path).select("run_date", "channel", "check_name", "payload")
+
+
+def scaler_fit_score(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import quality_jobs as QJ
+
+    readings = _readings(spark, base)
+    path = f"{_out(spark, 'scaler')}/fitted"
+    QJ.fit_scaler(readings, "reading", _dt.datetime(2024, 12, 18), _dt.datetime(2024, 12, 25)).write.parquet(path)
+    fitted = spark.read.parquet(path)
+    return QJ.score_with_scaler(
+        readings, fitted, "reading", _dt.datetime(2024, 12, 25), _dt.datetime(2025, 1, 1)
+    )
+
+
+def engagement_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import engagement_jobs as EJ
+
+    out = _out(spark, "engagement-report")
+    table = "engagement_report_" + out.rsplit("-", 1)[-1][:12]
+    return EJ.engagement_report_job(spark, _log(spark, base), f"{out}/report", table)
+
+
+def engagement_report_incremental(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import engagement_jobs as EJ
+
+    out = _out(spark, "engagement-incremental")
+    log = _log(spark, base)
+    EJ.update_engagement_report(spark, log, f"{out}/state", upto=_dt.datetime(2024, 12, 1))
+    return EJ.update_engagement_report(spark, log, f"{out}/state")
