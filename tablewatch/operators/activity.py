@@ -35,16 +35,22 @@ def dedupe_events(log: DataFrame, key: str = "event_id", arrival_col: str = "ing
     NULL and text by code point, so the result is deterministic and
     idempotent. ``min_by`` keeps it one partial aggregation per key.
     """
-    others = [c for c in log.columns if c != key]
+    others, row, order = delivery_order(log.columns, key, arrival_col)
+    return log.groupBy(quote(key)).agg(F.min_by(row, order).alias("_r")).select(
+        quote(key), *[F.col("_r")[c].alias(c) for c in others]
+    )
+
+
+def delivery_order(columns, key: str = "event_id", arrival_col: str = "ingested_at"):
+    """The non-key columns, the row struct to keep, and the order whose minimum is the kept delivery."""
+    others = [c for c in columns if c != key]
     rest = [c for c in others if c != arrival_col]
     order = F.struct(
         *_nulls_last(F.col(quote(arrival_col))),
         *[p for c in rest for p in _nulls_last(F.col(quote(c)))],
     )
     row = F.struct(*[F.col(quote(c)) for c in others])
-    return log.groupBy(quote(key)).agg(F.min_by(row, order).alias("_r")).select(
-        quote(key), *[F.col("_r")[c].alias(c) for c in others]
-    )
+    return others, row, order
 
 
 def late_activity_events(

@@ -110,14 +110,39 @@ def update_engagement_report(
     bound = upto if upto is not None else bound_row["m"] + _dt.timedelta(microseconds=1)
     bound = bound if isinstance(bound, _dt.datetime) else _dt.datetime.fromisoformat(str(bound))
     run = (last["run"] + 1) if last else 1
+    folder = fold_rows(spark, arrivals, state_path, run, bound, last, view_type, ts_col)
+    return report_from_state(spark, folder)
+
+
+def fold_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    state_path: str,
+    run: int,
+    bound=None,
+    last=None,
+    view_type: str = EN.VIEW_TYPE,
+    ts_col: str = "activity_timestamp",
+) -> str:
+    """Merge ``rows`` into the state committed by ``last`` and commit it as ``run``.
+
+    Returns the new state folder. ``last`` defaults to the latest committed run.
+    """
+    if last is None:
+        last = _progress(spark, state_path)
     folder = f"{state_path}/run={run:08d}-{uuid.uuid4().hex[:8]}"
-    delta = _delta_state(arrivals, ts_col, view_type)
+    delta = _delta_state(rows, ts_col, view_type)
     for name, new in delta.items():
         old = spark.read.parquet(f"{last['state']}/{name}") if last else None
         _merge_state(name, old, new).write.mode("errorifexists").parquet(f"{folder}/{name}")
     record = spark.createDataFrame([(run, bound, folder)], PROGRESS_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/progress/run={run:08d}")
-    return report_from_state(spark, folder)
+    return folder
+
+
+def committed_run(spark: SparkSession, state_path: str):
+    """The latest committed progress record (``run``, ``bound``, ``state``), or None."""
+    return _progress(spark, state_path)
 
 
 def report_from_state(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:

@@ -397,3 +397,152 @@ def engagement_report_incremental(spark: SparkSession, base: str) -> DataFrame:
     log = _log(spark, base)
     EJ.update_engagement_report(spark, log, f"{out}/state", upto=_dt.datetime(2024, 12, 1))
     return EJ.update_engagement_report(spark, log, f"{out}/state")
+
+
+# Streams ----------------------------------------------------------------------
+#
+# Each job streams a table's files with the available-now trigger, so it drains
+# what has arrived and stops, then reads back what the stream wrote. Outputs
+# and checkpoints live in a fresh folder under the checkpoint root.
+
+SPAN_START = _dt.datetime(2024, 10, 1)
+SPAN_END = _dt.datetime(2025, 1, 1)
+
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from tablewatch.sources.files import stream_named
+
+    configure(spark)
+    return stream_named(spark, base, name)
+
+
+def _schema(name: str, *extra):
+    """A copy of the declared schema of ``name`` with ``extra`` fields appended."""
+    from pyspark.sql import types as T
+
+    from tablewatch.sources.files import SCHEMAS
+
+    return T.StructType(list(SCHEMAS[name].fields) + list(extra))
+
+
+def stream_dedupe_activity_events(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-dedupe")
+    ST.run_to_end(ST.stream_dedupe_events(_stream(spark, base, "activity_log"), f"{out}/events", f"{out}/checkpoint"))
+    return ST.read_batches(spark, f"{out}/events", _schema("activity_log")).drop(ST.BATCH_COL)
+
+
+def stream_null_rows(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-null-rows")
+    ST.run_to_end(ST.stream_null_rows(_stream(spark, base, "sensor_readings"), f"{out}/rows", f"{out}/checkpoint"))
+    schema = _schema("sensor_readings", T.StructField("null_columns", T.ArrayType(T.StringType())))
+    return spark.read.schema(schema).parquet(f"{out}/rows")
+
+
+def stream_quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-quarantine")
+    ST.run_to_end(
+        ST.stream_quarantine_readings(
+            _stream(spark, base, "sensor_readings"), f"{out}/curated", f"{out}/quarantine", f"{out}/checkpoint"
+        )
+    )
+    schema = _schema("sensor_readings")
+    curated = ST.read_batches(spark, f"{out}/curated", schema).drop(ST.BATCH_COL).withColumn(
+        "reasons", F.array().cast(T.ArrayType(T.StringType()))
+    )
+    quarantined = ST.read_batches(
+        spark, f"{out}/quarantine", _schema("sensor_readings", T.StructField("reasons", T.ArrayType(T.StringType())))
+    ).drop(ST.BATCH_COL)
+    return curated.unionByName(quarantined)
+
+
+def stream_merge_readings(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-merge")
+    ST.run_to_end(ST.stream_merge_readings(_stream(spark, base, "sensor_readings"), f"{out}/current", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/current").select(*_schema("sensor_readings").fieldNames())
+
+
+def stream_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-mau")
+    ST.run_to_end(ST.stream_monthly_active_users(_stream(spark, base, "activity_log"), out, f"{out}/checkpoint"))
+    return ST.read_figures(spark, out)
+
+
+def stream_product_unique_views(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-views")
+    ST.run_to_end(ST.stream_product_unique_views(_stream(spark, base, "activity_log"), out, f"{out}/checkpoint"))
+    return ST.read_figures(spark, out)
+
+
+def stream_engagement_report(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-report")
+    ST.run_to_end(ST.stream_engagement_report(_stream(spark, base, "activity_log"), out, f"{out}/checkpoint"))
+    return ST.current_report(spark, out)
+
+
+def stream_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-duplicates")
+    ST.run_to_end(ST.stream_duplicates(_stream(spark, base, "sensor_readings"), f"{out}/groups", f"{out}/checkpoint"))
+    ST.close_duplicates(spark, _readings(spark, base), f"{out}/groups", f"{out}/closing")
+    schema = _schema("sensor_readings", T.StructField("copies", T.LongType()))
+    return spark.read.schema(schema).parquet(f"{out}/groups").unionByName(
+        spark.read.schema(schema).parquet(f"{out}/closing")
+    )
+
+
+def _quality_windows(spark: SparkSession, base: str) -> str:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-windows")
+    ST.run_to_end(ST.stream_quality_windows(_stream(spark, base, "sensor_readings"), out, f"{out}/checkpoint", CONFIG))
+    ST.close_quality_windows(spark, _readings(spark, base), out, CONFIG)
+    return out
+
+
+def stream_quality_windows(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _quality_windows(spark, base)
+    return ST.read_batches(spark, f"{out}/windows", ST.WINDOW_SCHEMA).drop(ST.BATCH_COL)
+
+
+def stream_check_alerts(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _quality_windows(spark, base)
+    return ST.read_batches(spark, f"{out}/outbox", ST.ALERT_SCHEMA).drop(ST.BATCH_COL)
+
+
+def stream_missing_intervals(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-gaps")
+    ST.run_to_end(
+        ST.stream_missing_intervals(
+            _stream(spark, base, "sensor_readings"), out, f"{out}/checkpoint",
+            "measured_at", "updated_at", SPAN_START, SPAN_END,
+        )
+    )
+    ST.close_missing_intervals(spark, out, SPAN_START, SPAN_END)
+    return ST.empty_intervals(spark, out, SPAN_START)

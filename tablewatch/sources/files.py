@@ -8,6 +8,8 @@ footers (Spark's schema discovery), never the data.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -128,3 +130,21 @@ def scan_table(spark: SparkSession, base: str) -> DataFrame:
 def scan_activity_log(spark: SparkSession, base: str) -> DataFrame:
     """The activity log, every stored row including redeliveries, declared columns."""
     return read_named(spark, base, "activity_log")
+
+
+def stream_named(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` under ``base`` with its declared schema.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as the single file ``<name>.parquet`` is streamed from ``base``
+    with a file-name filter, since file streams watch folders.
+    """
+    from tablewatch.streaming.streams import read_stream
+
+    path = table_path(base, name)
+    if os.path.isdir(path):
+        return read_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+    return read_stream(
+        spark, base.rstrip("/"), SCHEMAS[name], file_glob=f"{name}.parquet",
+        max_files_per_trigger=max_files_per_trigger,
+    )
