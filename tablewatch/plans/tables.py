@@ -546,3 +546,29 @@ def stream_missing_intervals(spark: SparkSession, base: str) -> DataFrame:
     )
     ST.close_missing_intervals(spark, out, SPAN_START, SPAN_END)
     return ST.empty_intervals(spark, out, SPAN_START)
+
+
+# Models -------------------------------------------------------------------------
+
+def iterative_outlier_removal(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import models as MO
+
+    return MO.iterative_outlier_removal(_slice(spark, base), CONFIG.zscore_col, "row_id", CONFIG.z_threshold)
+
+
+def multivariate_reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import models as MO
+
+    return MO.multivariate_anomalies(_slice(spark, base))
+
+
+def reading_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import models as MO
+
+    return MO.reading_clusters(_readings(spark, base))
+
+
+def return_propensity(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.operators import models as MO
+
+    return MO.return_propensity(_log(spark, base))
