@@ -31,10 +31,12 @@ def write_by_run_date(df: DataFrame, path: str) -> None:
     """Write rows carrying a ``run_date`` column, replacing only the dates present.
 
     Uses dynamic partition overwrite, so dates without rows in ``df`` keep
-    their earlier contents.
+    their earlier contents. Run outputs hold a few rows per date, so rows are
+    first gathered by date and each date is written as one file instead of
+    one small file per upstream partition.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition("run_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .parquet(path)
