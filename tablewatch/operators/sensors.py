@@ -136,3 +136,40 @@ def latest_versions(feed: DataFrame, key: str = "row_id", version_col: str = "up
     return feed.groupBy(quote(key)).agg(F.max_by(row, order).alias("_r")).select(
         quote(key), *[F.col("_r")[c].alias(c) for c in others]
     )
+
+
+def sensor_daily_health(
+    readings: DataFrame, registry: DataFrame, ts_col: str = "measured_at",
+    lower: float = -50.0, upper: float = 50.0,
+) -> DataFrame:
+    """Per reporting sensor and day: volume against its cadence, and its dirt.
+
+    ``rows`` are the readings measured that day, ``expected`` the readings a
+    full day holds at the registered cadence (NULL for unregistered sensors)
+    and ``completeness`` their ratio. ``missing_values`` counts rows with a
+    missing temperature or reading, ``out_of_range`` temperatures outside the
+    inclusive limits and ``faults`` rows whose status reads ``fault``. Rows
+    are reduced per sensor and day before the registry join, so the join sees
+    one row per sensor-day.
+    """
+    ts = F.col(quote(ts_col))
+    temp = F.nanvl(F.col("temperature"), F.lit(None).cast("double"))
+    value = F.nanvl(F.col("reading"), F.lit(None).cast("double"))
+    days = (
+        readings.where(F.col("sensor_id").isNotNull() & ts.isNotNull())
+        .groupBy("sensor_id", F.to_date(ts).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(temp.isNull() | value.isNull()).alias("missing_values"),
+            F.count_if((temp < F.lit(lower)) | (temp > F.lit(upper))).alias("out_of_range"),
+            F.count_if(F.lower(F.trim(F.col("status"))) == F.lit("fault")).alias("faults"),
+        )
+    )
+    reg = registry.select("sensor_id", "cadence_seconds")
+    j = days.join(reg, "sensor_id", "left")
+    expected = F.floor(F.lit(86400) / F.col("cadence_seconds")).cast("bigint")
+    return j.select(
+        "sensor_id", "day", "rows", expected.alias("expected"),
+        (F.col("rows") / expected).cast("double").alias("completeness"),
+        "missing_values", "out_of_range", "faults",
+    )

@@ -93,6 +93,15 @@ def quality_history(
     ``run_dates`` restricts the output (and the rows read) to those dates.
     Dates whose window holds no row produce nothing.
     """
+    return QU.result_rows(history_statistics(df, cfg, run_dates), cfg, by=("run_date",))
+
+
+def history_statistics(
+    df: DataFrame,
+    cfg: QU.QualityConfig = QU.QualityConfig(),
+    run_dates: Sequence[_dt.date] | None = None,
+) -> DataFrame:
+    """The statistics each daily run would compute, one row per ``run_date``."""
     k = cfg.lookback_days
     ts = F.col(quote(cfg.ts_col))
     sl = df.where(ts.isNotNull())
@@ -170,10 +179,56 @@ def quality_history(
         .groupBy("run_date")
         .agg(F.sum("hits").alias("outlier_count"))
     )
-    stats = windows.join(outl, "run_date", "left").withColumn(
+    return windows.join(outl, "run_date", "left").withColumn(
         "outlier_count", F.coalesce(F.col("outlier_count"), F.lit(0)).cast("bigint")
     )
-    return QU.result_rows(stats, cfg, by=("run_date",))
+
+
+def quality_drift(
+    df: DataFrame,
+    cfg: QU.QualityConfig = QU.QualityConfig(),
+    mean_shift: float = 1.0,
+    null_share_rise: float = 0.05,
+    volume_ratio: float = 0.5,
+) -> DataFrame:
+    """Compare each daily run's window with the week before it and flag drift.
+
+    Run ``d`` covers ``[d - 7, d)`` and run ``d - 7`` the week before, so the
+    two windows do not overlap. A run drifted when its mean moved by more than
+    ``mean_shift`` of the earlier week's deviations, its missing-value share
+    rose by more than ``null_share_rise``, or its row count fell below
+    ``volume_ratio`` of (or rose above its inverse times) the earlier week's.
+    The per-date statistics are one row per run date, so the self-join is small.
+    """
+    stats = history_statistics(df, cfg).select(
+        "run_date", "row_count", "null_count", "mean", "stddev",
+        (F.col("null_count") / F.col("row_count")).alias("null_share"),
+    )
+    prev = stats.select(
+        F.date_add("run_date", cfg.lookback_days).alias("run_date"),
+        F.col("run_date").alias("previous_run_date"),
+        F.col("row_count").alias("previous_row_count"),
+        F.col("null_share").alias("previous_null_share"),
+        F.col("mean").alias("previous_mean"),
+        F.col("stddev").alias("previous_stddev"),
+    )
+    j = stats.join(prev, "run_date", "inner")
+    shift = F.when(
+        F.col("previous_stddev") > 0,
+        (F.col("mean") - F.col("previous_mean")) / F.col("previous_stddev"),
+    )
+    ratio = F.col("row_count") / F.col("previous_row_count")
+    drifted = (
+        F.coalesce(F.abs(F.col("mean_shift")) > F.lit(mean_shift), F.lit(False))
+        | F.coalesce((F.col("null_share") - F.col("previous_null_share")) > F.lit(null_share_rise), F.lit(False))
+        | (F.col("volume_ratio") < F.lit(volume_ratio))
+        | (F.col("volume_ratio") > F.lit(1.0 / volume_ratio))
+    )
+    return j.select(
+        "run_date", "previous_run_date", "row_count", "previous_row_count",
+        "null_share", "previous_null_share", "mean", "previous_mean", "stddev", "previous_stddev",
+        shift.alias("mean_shift"), ratio.alias("volume_ratio"),
+    ).withColumn("drifted", drifted)
 
 
 def _empty_history(spark: SparkSession) -> DataFrame:

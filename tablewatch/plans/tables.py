@@ -572,3 +572,16 @@ def return_propensity(spark: SparkSession, base: str) -> DataFrame:
     from tablewatch.operators import models as MO
 
     return MO.return_propensity(_log(spark, base))
+
+
+
+# Health and drift ---------------------------------------------------------------
+
+def sensor_daily_health(spark: SparkSession, base: str) -> DataFrame:
+    return SE.sensor_daily_health(_readings(spark, base), read_named(spark, base, "sensors"))
+
+
+def quality_drift(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.plans import quality_jobs as QJ
+
+    return QJ.quality_drift(_readings(spark, base), CONFIG)

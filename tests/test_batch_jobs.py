@@ -317,3 +317,26 @@ def test_scans_return_every_stored_row(spark):
     base = data_dir("odd")
     assert tables.scan_table(spark, base).count() == spark.read.parquet(f"{base}/sensor_readings.parquet").count()
     assert tables.scan_activity_log(spark, base).count() == spark.read.parquet(f"{base}/activity_log.parquet").count()
+
+
+def test_drift_compares_non_overlapping_weeks(spark):
+    readings = scan_table(spark, data_dir("sf0.01"))
+    drift = QJ.quality_drift(readings).collect()
+    assert drift
+    for r in drift[:: max(1, len(drift) // 4)]:
+        d = r["run_date"]
+        assert r["previous_run_date"] == d - dt.timedelta(days=7)
+        for when, prefix in ((d, ""), (d - dt.timedelta(days=7), "previous_")):
+            lo = dt.datetime.combine(when - dt.timedelta(days=7), dt.time())
+            hi = dt.datetime.combine(when, dt.time())
+            prof = QU.quality_profile(QU.window_rows(readings, "updated_at", lo, hi)).first()
+            assert r[f"{prefix}row_count"] == prof["row_count"]
+            assert norm(r[f"{prefix}mean"]) == norm(prof["mean"])
+        shift = None if not r["previous_stddev"] else (r["mean"] - r["previous_mean"]) / r["previous_stddev"]
+        ratio = r["row_count"] / r["previous_row_count"]
+        want = (
+            (shift is not None and abs(shift) > 1.0)
+            or (r["null_share"] - r["previous_null_share"]) > 0.05
+            or ratio < 0.5 or ratio > 2.0
+        )
+        assert r["drifted"] == want
