@@ -19,6 +19,7 @@ SAME_AS_BATCH = {
     "stream_engagement_report": "engagement_report",
     "stream_quarantine_bad_readings": "quarantine_bad_readings",
     "stream_missing_intervals": "missing_intervals",
+    "stream_late_readings": "late_readings",
 }
 
 

@@ -444,6 +444,15 @@ def stream_null_rows(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out}/rows")
 
 
+def stream_late_readings(spark: SparkSession, base: str) -> DataFrame:
+    from tablewatch.streaming import streams as ST
+
+    out = _out(spark, "stream-late")
+    ST.run_to_end(ST.stream_late_readings(_stream(spark, base, "sensor_readings"), f"{out}/rows", f"{out}/checkpoint"))
+    batch = SE.late_readings(_readings(spark, base))
+    return spark.read.schema(batch.schema).parquet(f"{out}/rows")
+
+
 def stream_quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import types as T
 

@@ -136,6 +136,21 @@ def stream_null_rows(
     return launch(writer, trigger)
 
 
+def stream_late_readings(
+    stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+    max_delay: _dt.timedelta = _dt.timedelta(hours=1),
+) -> StreamingQuery:
+    """Append every arriving reading written more than ``max_delay`` after it was measured."""
+    writer = (
+        SE.late_readings(stream, max_delay)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return launch(writer, trigger)
+
+
 def stream_quarantine_readings(
     stream: DataFrame, curated: str, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
