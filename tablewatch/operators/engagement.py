@@ -82,24 +82,21 @@ def returning_users(log: DataFrame, ts_col: str = "activity_timestamp") -> DataF
 def returning_users_from_months(months: DataFrame) -> DataFrame:
     """``returning_users`` from distinct (user_id, year_month) pairs of known users.
 
-    Both sides come from the one distinct pair relation, which Spark plans once
-    and reuses. The join keys are the user and the month, so a user matches at
-    most one row and the join cannot multiply rows.
+    One aggregation per user keeps the first month and the set of the user's
+    months; the user returned when that set holds the month after the first.
+    The set is bounded by the number of months the log spans, never by how
+    active the user is, and the pairs are read once instead of being joined
+    to themselves.
     """
-    firsts = months.groupBy("user_id").agg(F.min("year_month").alias("first_activity_month"))
-    nxt = months.where(F.col("year_month").isNotNull()).select(
-        F.col("user_id").alias("_u"), F.col("year_month").alias("_m")
+    per_user = months.groupBy("user_id").agg(
+        F.min("year_month").alias("first_activity_month"),
+        F.collect_set("year_month").alias("_months"),
     )
-    joined = firsts.join(
-        nxt,
-        (firsts["user_id"] == nxt["_u"])
-        & (nxt["_m"] == F.add_months(firsts["first_activity_month"], 1)),
-        "left",
-    )
-    return joined.select(
+    nxt = F.add_months(F.col("first_activity_month"), 1)
+    return per_user.select(
         "user_id",
         "first_activity_month",
-        F.col("_u").isNotNull().alias("returned"),
+        F.coalesce(F.array_contains("_months", nxt), F.lit(False)).alias("returned"),
     )
 
 
@@ -212,17 +209,28 @@ def assemble_report(
     ``cohort_months`` the distinct (user_id, year_month) pairs of the whole
     log. All three are far smaller than the log, which is what lets the
     incremental job keep them as state and rebuild the report from them.
+
+    Active users and mean activity come from one aggregation of
+    ``user_months``, and cohort counts are joined to it directly, so each
+    grain is computed once: over a log the report reads it three times.
     """
-    mau = monthly_active_users(user_months)
-    retention = retention_rate(mau, cohort_retention(returning_users_from_months(cohort_months)))
-    avg = avg_activities_per_user(user_months).withColumnRenamed("year_month", "_am")
+    monthly = user_months.groupBy("year_month").agg(
+        F.count("user_id").alias("mau"),
+        F.avg("total_activities").cast("double").alias("_avg"),
+    )
+    cohorts = cohort_retention(returning_users_from_months(cohort_months)).select(
+        F.col("year_month").alias("_cm"), "new_users", "returning_users"
+    )
     tops = top_product_arrays(top_products(views, k)).withColumnRenamed("year_month", "_tm")
-    # retention_rate keeps the NULL month row; join it back with a null-safe key.
-    retention = retention.withColumnRenamed("year_month", "_rm")
+    # Plain equality joins: the NULL month row matches no cohort and no top list.
     out = (
-        mau.join(retention, mau["year_month"].eqNullSafe(retention["_rm"]), "left")
-        .join(avg, mau["year_month"] == avg["_am"], "left")
-        .join(tops, mau["year_month"] == tops["_tm"], "left")
+        monthly.join(cohorts, monthly["year_month"] == cohorts["_cm"], "left")
+        .join(tops, monthly["year_month"] == tops["_tm"], "left")
+        .withColumn("retention_rate", rate(F.col("returning_users"), F.col("new_users")))
+        .withColumn(
+            "avg_activities_per_user",
+            F.when(F.col("year_month").isNotNull(), F.col("_avg")),
+        )
     )
     return out.select(
         "year_month",
