@@ -249,34 +249,41 @@ def cohort_retention_matrix(
 
     Offsets run only while the cohort month plus the offset is not after the
     log's latest month, which enters as a scalar subquery (one value, no join).
+    Each user's months become offsets from the user's first month in one
+    per-user aggregation (the month set is bounded by the log's span); offset
+    0 is every user's first month, so its count is the cohort size and the
+    pairs are read once.
     """
     months = user_months_all(log, ts_col).where(F.col("year_month").isNotNull())
-    firsts = months.groupBy("user_id").agg(F.min("year_month").alias("cohort"))
     last_month = log.select(F.max(month_start(F.col(ts_col)))).scalar()
-    sizes = firsts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.select(
-        "cohort",
-        "cohort_size",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_after"),
-    ).where(F.add_months(F.col("cohort"), F.col("months_after")) <= last_month)
-    m = months.select(F.col("user_id").alias("_u"), F.col("year_month").alias("_m"))
+    per_user = months.groupBy("user_id").agg(
+        F.min("year_month").alias("cohort"), F.collect_set("year_month").alias("_months")
+    )
     offsets = (
-        firsts.join(m, firsts["user_id"] == m["_u"])
-        .select(
+        per_user.select(
             "cohort",
-            F.months_between(F.col("_m"), F.col("cohort")).cast("int").alias("months_after"),
+            F.explode(
+                F.transform("_months", lambda m: F.months_between(m, F.col("cohort")).cast("int"))
+            ).alias("months_after"),
         )
-        .where(F.col("months_after").between(1, horizon))
+        .where(F.col("months_after") <= horizon)
         .groupBy("cohort", "months_after")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    return (
-        grid.join(offsets, ["cohort", "months_after"], "left")
-        .select(
-            F.col("cohort").alias("year_month"),
-            F.col("months_after").cast("int").alias("months_after"),
-            "cohort_size",
-            F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
-            rate(F.coalesce(F.col("active_users"), F.lit(0)), F.col("cohort_size")).alias("rate"),
-        )
+    per_cohort = offsets.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("months_after", "active_users"))).alias("_counts")
+    )
+    grid = per_cohort.select(
+        "cohort",
+        F.col("_counts")[0].alias("cohort_size"),
+        "_counts",
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_after"),
+    ).where(F.add_months(F.col("cohort"), F.col("months_after")) <= last_month)
+    active = F.coalesce(F.col("_counts")[F.col("months_after")], F.lit(0))
+    return grid.select(
+        F.col("cohort").alias("year_month"),
+        F.col("months_after").cast("int").alias("months_after"),
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        active.cast("bigint").alias("active_users"),
+        rate(active, F.col("cohort_size")).alias("rate"),
     )
