@@ -4,6 +4,10 @@ Months and lookback midnights are computed on zoneless timestamps, but any
 zoned value (current_date, a cast) follows the session zone, so jobs pin it to
 UTC. Adaptive execution lets Spark coalesce shuffle partitions, split skewed
 partitions and choose broadcast joins from measured sizes at run time.
+Streams keep keyed state (deduplicated ids, distinct pairs, open windows) in
+the RocksDB state store, which holds it on local disk instead of the JVM heap
+and checkpoints it incrementally; a query restarted from a checkpoint keeps
+the provider recorded there.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
