@@ -214,14 +214,14 @@ def stream_dedupe_events(
 
 # Distinct counts kept current -----------------------------------------------
 
-DELTA_SCHEMA_MAU = T.StructType(
-    [T.StructField("year_month", T.DateType()), T.StructField("new_users", T.LongType())]
+MAU_SCHEMA = T.StructType(
+    [T.StructField("year_month", T.DateType()), T.StructField("mau", T.LongType())]
 )
-DELTA_SCHEMA_VIEWS = T.StructType(
+VIEWS_SCHEMA = T.StructType(
     [
         T.StructField("year_month", T.DateType()),
         T.StructField("product_id", T.LongType()),
-        T.StructField("new_viewers", T.LongType()),
+        T.StructField("unique_views", T.LongType()),
     ]
 )
 
@@ -231,29 +231,34 @@ def _first_seen_counts(
     keys: Sequence[str],
     out: str,
     checkpoint: str,
-    delta_schema: T.StructType,
-    rollup: Callable[[DataFrame], DataFrame],
+    figure_schema: T.StructType,
     trigger: dict | None,
 ) -> StreamingQuery:
     """Count first-seen key tuples per group, batch by batch.
 
     ``dropDuplicates`` keeps every distinct tuple in the state store, so a
-    tuple is passed on once across all batches and restarts. Each batch's
-    newly seen tuples are counted per group into ``out/deltas`` (partition per
-    batch); the current figures, the sums of all deltas, are rewritten into
-    ``out/figures`` after each batch. Both tables are bounded by groups times
-    batches, never by rows.
+    tuple is passed on once across all batches and restarts. The figures of
+    batch ``N`` are those of the previous batch plus the counts of the tuples
+    first seen in ``N``, written as partition ``batch_id=N`` of
+    ``out/figures``; a replayed batch rebuilds the same partition from the
+    same earlier one. Each batch reads one earlier partition, so its cost is
+    bounded by the number of groups, not by the number of batches so far.
     """
     group = [k for k in keys if k != "user_id"]
+    count_col = figure_schema.fieldNames()[-1]
     fresh = stream.dropDuplicates(list(keys))
-    count_col = delta_schema.fieldNames()[-1]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = batch.groupBy(*group).agg(F.count("user_id").alias(count_col))
-        write_batch(delta, f"{out}/deltas", batch_id)
-        deltas = _upto(read_batches(spark, f"{out}/deltas", delta_schema), batch_id)
-        rollup(deltas).write.mode("overwrite").parquet(f"{out}/figures")
+        figures = _before(read_batches(spark, f"{out}/figures", figure_schema), batch_id)
+        prev_id = figures.agg(F.max(BATCH_COL)).first()[0]
+        if prev_id is not None:
+            earlier = figures.where(F.col(BATCH_COL) == F.lit(prev_id)).drop(BATCH_COL)
+            delta = earlier.unionByName(delta).groupBy(*group).agg(
+                F.sum(count_col).cast("bigint").alias(count_col)
+            )
+        write_batch(delta, f"{out}/figures", batch_id)
 
     writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
     return launch(writer, trigger)
@@ -264,11 +269,7 @@ def stream_monthly_active_users(
 ) -> StreamingQuery:
     """Monthly active users kept in ``out/figures``; late events of any age still count."""
     pairs = EN.product_activity(stream).select("year_month", "user_id")
-    return _first_seen_counts(
-        pairs, ["year_month", "user_id"], out, checkpoint, DELTA_SCHEMA_MAU,
-        lambda d: d.groupBy("year_month").agg(F.sum("new_users").cast("bigint").alias("mau")),
-        trigger,
-    )
+    return _first_seen_counts(pairs, ["year_month", "user_id"], out, checkpoint, MAU_SCHEMA, trigger)
 
 
 def stream_product_unique_views(
@@ -282,17 +283,15 @@ def stream_product_unique_views(
         .select("year_month", "product_id", "user_id")
     )
     return _first_seen_counts(
-        views, ["year_month", "product_id", "user_id"], out, checkpoint, DELTA_SCHEMA_VIEWS,
-        lambda d: d.groupBy("year_month", "product_id").agg(
-            F.sum("new_viewers").cast("bigint").alias("unique_views")
-        ),
-        trigger,
+        views, ["year_month", "product_id", "user_id"], out, checkpoint, VIEWS_SCHEMA, trigger
     )
 
 
 def read_figures(spark: SparkSession, out: str) -> DataFrame:
-    """The current figures of a distinct-count stream."""
-    return spark.read.parquet(f"{out}/figures")
+    """The current figures of a distinct-count stream: its newest batch partition."""
+    figures = spark.read.parquet(f"{out}/figures")
+    newest = figures.agg(F.max(BATCH_COL)).first()[0]
+    return figures.where(F.col(BATCH_COL) == F.lit(newest)).drop(BATCH_COL)
 
 
 # Engagement report ------------------------------------------------------------
