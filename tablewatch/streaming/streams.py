@@ -112,14 +112,6 @@ def with_event_time(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(EVENT_TIME, F.col(quote(ts_col)).cast("timestamp"))
 
 
-def _before(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.where(F.col(BATCH_COL) < F.lit(int(batch_id)))
-
-
-def _upto(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.where(F.col(BATCH_COL) <= F.lit(int(batch_id)))
-
-
 # Stateless splits -----------------------------------------------------------
 
 def stream_null_rows(
@@ -242,7 +234,9 @@ def _first_seen_counts(
     first seen in ``N``, written as partition ``batch_id=N`` of
     ``out/figures``; a replayed batch rebuilds the same partition from the
     same earlier one. Each batch reads one earlier partition, so its cost is
-    bounded by the number of groups, not by the number of batches so far.
+    bounded by the number of groups, not by the number of batches so far. A
+    batch that wrote no partition had no figures, so an absent partition
+    reads as empty.
     """
     group = [k for k in keys if k != "user_id"]
     count_col = figure_schema.fieldNames()[-1]
@@ -251,14 +245,11 @@ def _first_seen_counts(
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delta = batch.groupBy(*group).agg(F.count("user_id").alias(count_col))
-        figures = _before(read_batches(spark, f"{out}/figures", figure_schema), batch_id)
-        prev_id = figures.agg(F.max(BATCH_COL)).first()[0]
-        if prev_id is not None:
-            earlier = figures.where(F.col(BATCH_COL) == F.lit(prev_id)).drop(BATCH_COL)
-            delta = earlier.unionByName(delta).groupBy(*group).agg(
-                F.sum(count_col).cast("bigint").alias(count_col)
-            )
-        write_batch(delta, f"{out}/figures", batch_id)
+        earlier = read_partition(spark, f"{out}/figures", batch_id - 1, figure_schema)
+        current = earlier.unionByName(delta).groupBy(*group).agg(
+            F.sum(count_col).cast("bigint").alias(count_col)
+        )
+        write_batch(current, f"{out}/figures", batch_id)
 
     writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
     return launch(writer, trigger)
@@ -632,11 +623,14 @@ def stream_missing_intervals(
 
     Rows arrive in order of ``write_col`` and at most ``lateness`` after their
     ``event_col``. After each batch the horizon is the newest write time minus
-    the lateness: buckets ending before it can no longer receive rows. Each
-    batch records the distinct buckets it filled (``out/seen``) and its
-    horizon (``out/horizon``), then writes the empty buckets between the
-    previous horizon and the new one (``out/empty``). ``close_missing_intervals``
-    reports the rest once a bounded input has fully arrived.
+    the lateness: buckets before it can no longer receive rows. Batch ``N``
+    reads only what batch ``N - 1`` left: its horizon (``out/horizon``) and the
+    filled buckets at or past it (``out/pending``). With its own filled
+    buckets it writes the empty buckets between the two horizons
+    (``out/empty``), the still-open filled buckets and its horizon, each as
+    partition ``batch_id=N``, so a replayed batch rewrites the same partitions.
+    ``close_missing_intervals`` reports the rest once a bounded input has
+    fully arrived.
     """
     n, step_us = _bucket_grid(start, end, step)
     s_lit = time_literal(start)
@@ -645,34 +639,50 @@ def stream_missing_intervals(
     def advance(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = F.col(quote(event_col))
-        seen = (
-            batch.where((ev >= s_lit) & (ev < e_lit))
-            .select(F.floor(F.timestamp_diff("MICROSECOND", s_lit, ev) / F.lit(step_us)).cast("bigint").alias("id"))
-            .distinct()
+        seen = batch.where((ev >= s_lit) & (ev < e_lit)).select(
+            F.floor(F.timestamp_diff("MICROSECOND", s_lit, ev) / F.lit(step_us)).cast("bigint").alias("id")
         )
-        write_batch(seen, f"{out}/seen", batch_id)
         high = batch.agg(F.max(quote(write_col))).first()[0]
-        horizons = _before(read_batches(spark, f"{out}/horizon", HORIZON_SCHEMA), batch_id)
-        prev = horizons.agg(F.max("high_water"), F.max("horizon")).first()
-        newest = max([v for v in (high, prev[0]) if v is not None], default=None)
-        lo = prev[1] or 0
-        hi = lo
-        if newest is not None:
-            hi = max(lo, min(n, int((newest - lateness - start) / step)))
-        _write_empty(spark, out, batch_id, lo, hi, step_us)
-        mark = spark.createDataFrame([(newest, hi)], HORIZON_SCHEMA)
-        write_batch(mark.coalesce(1), f"{out}/horizon", batch_id)
+        prev = read_partition(spark, f"{out}/horizon", batch_id - 1, HORIZON_SCHEMA).first()
+        lo = prev["horizon"] if prev is not None else 0
+        newest = max([v for v in (high, prev["high_water"] if prev else None) if v is not None], default=None)
+        hi = lo if newest is None else max(lo, min(n, int((newest - lateness - start) / step)))
+        filled = (
+            read_partition(spark, f"{out}/pending", batch_id - 1, SEEN_SCHEMA)
+            .unionByName(seen)
+            .where(F.col("id") >= lo)
+            .distinct()
+        )
+        _advance_horizon(spark, out, batch_id, filled, lo, hi, newest)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(advance)
     return launch(writer, trigger)
 
 
-def _write_empty(spark: SparkSession, out: str, batch_id: int, lo: int, hi: int, step_us: int) -> None:
-    seen = _upto(read_batches(spark, f"{out}/seen", SEEN_SCHEMA), batch_id).where(
-        (F.col("id") >= lo) & (F.col("id") < hi)
-    ).select("id")
-    empty = spark.range(lo, hi).join(seen, "id", "left_anti")
-    write_batch(empty, f"{out}/empty", batch_id)
+def read_partition(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Partition ``batch_id`` of ``path``, read by its folder so no other batch is listed.
+
+    Empty when that batch wrote no rows there.
+    """
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{BATCH_COL}={int(batch_id)}")
+    except Exception as err:  # that batch wrote nothing here
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _advance_horizon(spark, out, batch_id, filled, lo, hi, newest) -> None:
+    filled = filled.persist()
+    try:
+        empty = spark.range(lo, hi).join(filled.where(F.col("id") < hi), "id", "left_anti")
+        write_batch(empty, f"{out}/empty", batch_id)
+        write_batch(filled.where(F.col("id") >= hi), f"{out}/pending", batch_id)
+    finally:
+        filled.unpersist()
+    write_batch(spark.createDataFrame([(newest, hi)], HORIZON_SCHEMA).coalesce(1), f"{out}/horizon", batch_id)
 
 
 def close_missing_intervals(
@@ -680,12 +690,13 @@ def close_missing_intervals(
     step: _dt.timedelta = _dt.timedelta(hours=1),
 ) -> None:
     """Report the empty buckets past the last horizon once the input has fully arrived."""
-    n, step_us = _bucket_grid(start, end, step)
-    horizons = read_batches(spark, f"{out}/horizon", HORIZON_SCHEMA)
-    last = horizons.agg(F.max("horizon"), F.max(BATCH_COL)).first()
-    batch_id = (last[1] + 1) if last[1] is not None else 0
-    _write_empty(spark, out, batch_id, last[0] or 0, n, step_us)
-    write_batch(spark.createDataFrame([(None, n)], HORIZON_SCHEMA).coalesce(1), f"{out}/horizon", batch_id)
+    n, _ = _bucket_grid(start, end, step)
+    last_id = read_batches(spark, f"{out}/horizon", HORIZON_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
+    last_id = -1 if last_id is None else last_id
+    prev = read_partition(spark, f"{out}/horizon", last_id, HORIZON_SCHEMA).first()
+    lo = prev["horizon"] if prev is not None else 0
+    filled = read_partition(spark, f"{out}/pending", last_id, SEEN_SCHEMA)
+    _advance_horizon(spark, out, last_id + 1, filled, lo, n, prev["high_water"] if prev else None)
 
 
 def empty_intervals(spark: SparkSession, out: str, start: _dt.datetime, step: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
