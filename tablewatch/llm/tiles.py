@@ -26,4 +26,6 @@ def tile_pairs(tiles: DataFrame) -> DataFrame:
     b = tiles.select(
         "band", F.explode(F.sequence("first", "tile")).alias("low"), F.col("tile").alias("high"), F.col("content").alias("b")
     )
-    return a.join(b, key).select(*key, "a", "b")
+    # A collected tile may come in another order each time it is computed.
+    same = F.when(F.col("low") == F.col("high"), F.col("a")).otherwise(F.col("b"))
+    return a.join(b, key).select(*key, "a", same.alias("b"))
