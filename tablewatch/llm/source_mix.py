@@ -146,7 +146,8 @@ def mix_sources(
     last = F.greatest(c("start"), c("start") + c("size") - 1)
     slices = rows.withColumn("block", F.explode(F.sequence(F.floor(c("start") / block_words), F.floor(last / block_words))))
     slots = _slots(sources, block_words, shard_slots, seed)
-    joined = slices.join(slots, ["number", "block"], "left")
+    # Slots are generated from a few rows, so their size is underrated before they exist.
+    joined = slices.join(slots.hint("merge"), ["number", "block"], "left")
     head = c("block") * block_words
     first = F.greatest("start", head)
     stop = F.least(c("start") + c("size"), head + F.coalesce("take", F.lit(0)))
