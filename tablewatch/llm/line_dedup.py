@@ -166,5 +166,6 @@ def without_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int =
         return pd.DataFrame(out, columns=["n_lines", "n_dropped", "kept_text"])
 
     doc = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    joined = doc.join(lost, F.col("doc.doc_id").eqNullSafe(F.col("lost_id")), "left")
+    # A broadcast would suit small tables only: the lost lines grow with the corpus.
+    joined = doc.join(lost.hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("lost_id")), "left")
     return joined.select("doc", cleaned("doc.text", "keys").alias("lines")).select("doc", "lines.*")
