@@ -87,8 +87,9 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     plan = plan.withColumn("all", F.sum("slots").over(everything)).withColumn(
         "first", F.sum("slots").over(everything.orderBy("number").rowsBetween(Window.unboundedPreceding, -1))
     )
-    # A large source's slots are made by many tasks.
-    parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_CHUNK)))).repartition("number", "part")
+    # A large source's slots are made by many tasks; a fixed number keeps these few rows from being put together.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_CHUNK)))).repartition(tasks, "number", "part")
     upto = F.least((c("part") + 1) * SLOT_CHUNK, "slots") - 1
     each = parts.withColumn("n", F.explode(F.sequence(c("part") * SLOT_CHUNK, upto)))
     each = each.withColumn("epoch", F.floor(c("n") / c("blocks"))).withColumn("k", c("n") % c("blocks"))
