@@ -6,13 +6,11 @@ next one reads it, so a lost executor repeats a part of one stage only.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.llm import bpe, language_id, line_dedup, quality_model, simhash, source_mix
-from tablewatch.llm.queries import WORD_VOCABULARY
+from tablewatch.llm.queries import word_vocabulary
 from tablewatch.llm.staging import staged
 from tablewatch.sources.files import table_path
 
@@ -47,9 +45,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every slice, with the text they decode to."""
-    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select("*", F.size("ids").cast("long").alias("n_tokens"), bpe.decode(F.col("ids"), vocabulary).alias("decoded"))
+    return bpe.with_tokens(docs, word_vocabulary(), keep=("doc_id", "lang", "source")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -11,16 +11,17 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 NO_RANK = np.iinfo(np.int64).max
+SLICE_ROWS = 1000
 
 
 def byte_letters() -> list[str]:
@@ -130,21 +131,20 @@ def read_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column; null and empty texts have none."""
+def with_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` with ``ids``, the token ids of its text, and ``decoded``, their text.
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary.encode(texts))
-
-    return ids(text)
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of a column of token ids, tokens parted by blanks; null ids give an empty text."""
+    Null and empty texts have no ids and decode to an empty text. Repeated
+    rows stay; other columns of ``docs`` are ignored.
+    """
 
-    @F.pandas_udf("string")
-    def text(column: pd.Series) -> pd.Series:
-        return pd.Series(["" if x is None else vocabulary.decode(x) for x in column])
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.iloc[at : at + SLICE_ROWS]
+                ids = vocabulary.encode(part["text"])
+                yield part[list(keep)].assign(ids=ids, decoded=[vocabulary.decode(x) for x in ids])
 
-    return text(ids)
+    kept = docs.select(*keep)
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+    return docs.select(*keep, "text").mapInPandas(coded, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_dedup, vector_search
@@ -83,20 +83,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    return token_digests(_read(spark, folder, "documents"))
-
+def word_vocabulary() -> bpe.Vocabulary:
+    """The vocabulary of lower-case words, a file in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of ``docs(doc_id, text)``.
 
-    The vocabulary is a file in the folder that the environment variable
-    ``TOKENIZER_DIR`` names.
-    """
-    vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), vocabulary).alias("decoded"))
-    digest = lambda text: F.sha2(text, 256)
-    ids: Column = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(ids).alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them."""
+    coded = bpe.with_tokens(_read(spark, folder, "documents"), word_vocabulary())
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
