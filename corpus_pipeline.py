@@ -48,12 +48,23 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return bpe.with_tokens(docs, word_vocabulary(), keep=("doc_id", "lang", "source")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+def in_small_batches(stage):
+    """The stage with texts sent to Python a few megabytes at a time, so that long ones fit in a worker."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("language identification", known_language),
-    ("line deduplication", unrepeated_lines),
-    ("near-duplicate removal", one_of_each),
-    ("source mixing", weighted_sources),
-    ("token encoding", token_ids),
+    ("language identification", in_small_batches(known_language)),
+    ("line deduplication", in_small_batches(unrepeated_lines)),
+    ("near-duplicate removal", in_small_batches(one_of_each)),
+    ("source mixing", in_small_batches(weighted_sources)),
+    ("token encoding", in_small_batches(token_ids)),
 ]
 
 

@@ -142,7 +142,7 @@ def fit_languages(
     def clustered(group: pd.DataFrame) -> pd.DataFrame:
         found = [gram_vector(c, idf) for x in group.text if (c := gram_counts(x)) is not None]
         centres = cluster_directions(np.array(found), centroids) if found else []
-        return pd.DataFrame({"lang": group.lang.iloc[0], "centre": list(centres)})
+        return pd.DataFrame({"lang": group.lang.iloc[0], "centre": pd.Series(list(centres), dtype=object)})
 
     centres = sample.groupBy("lang").applyInPandas(clustered, "lang string, centre array<float>").orderBy("lang").collect()
     return LanguageModel(idf, [lang for lang, _ in centres], np.array([c for _, c in centres], dtype=np.float32), least_cosine)

@@ -72,9 +72,9 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     plan = (
         sources.where(c("source_size") > 0)
         .select("number", c("source_size").alias("size"), F.round("target").cast("long").alias("wanted"))
-        .withColumn("blocks", F.ceil(c("size") / block_words))
+        .withColumn("blocks", F.greatest(F.ceil(c("size") / block_words), F.lit(1)))
         .withColumn("lacking", c("blocks") * block_words - c("size"))
-        .withColumn("epochs", F.floor(c("wanted") / c("size")))
+        .withColumn("epochs", F.floor(F.try_divide(c("wanted"), c("size"))))
         .withColumn("rest", c("wanted") - c("epochs") * c("size"))
         # Where the last block, which may be short, comes in the order of the unfinished epoch.
         .withColumn("short_at", shuffled_index(c("blocks") - 1, c("blocks"), *order(c("epochs")), back=True))
@@ -92,7 +92,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_CHUNK)))).repartition(tasks, "number", "part")
     upto = F.least((c("part") + 1) * SLOT_CHUNK, "slots") - 1
     each = parts.withColumn("n", F.explode(F.sequence(c("part") * SLOT_CHUNK, upto)))
-    each = each.withColumn("epoch", F.floor(c("n") / c("blocks"))).withColumn("k", c("n") % c("blocks"))
+    each = each.withColumn("epoch", F.floor(F.try_divide("n", "blocks"))).withColumn("k", c("n") % c("blocks"))
     each = each.withColumn("block", shuffled_index(c("k"), c("blocks"), *order(c("epoch"))))
     used = c("k") * block_words - F.when(c("k") > c("short_at"), c("lacking")).otherwise(0)
     take = F.when(c("epoch") < c("epochs"), F.lit(block_words)).otherwise(F.least(F.lit(block_words), c("rest") - used))
