@@ -18,6 +18,8 @@ from tablewatch.operators.engagement import VIEW_TYPE, product_activity
 # Relative standard deviation of the distinct-count sketches; 1% keeps three
 # standard deviations inside a 3% error band.
 SKETCH_RSD = 0.01
+# Base-2 logarithm of the number of registers of a viewer sketch.
+VIEWER_SKETCH_SIZE = 14
 
 
 def approx_monthly_active_users(log: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
@@ -27,21 +29,24 @@ def approx_monthly_active_users(log: DataFrame, rsd: float = SKETCH_RSD) -> Data
     )
 
 
-def approx_product_unique_views(log: DataFrame, rsd: float = SKETCH_RSD, view_type: str = VIEW_TYPE) -> DataFrame:
-    """Estimated distinct viewers per (month, product)."""
+def approx_product_unique_views(log: DataFrame, view_type: str = VIEW_TYPE) -> DataFrame:
+    """Estimated distinct viewers per (month, product).
+
+    Most groups are small, where this sketch counts exactly up to rounding.
+    """
     return (
         product_activity(log)
         .where(F.col("activity_type") == F.lit(view_type))
         .groupBy("year_month", "product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_views_estimate"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", VIEWER_SKETCH_SIZE)), F.lit(0)).cast("double").alias("unique_views_estimate"))
     )
 
 
-def approx_top_products(log: DataFrame, k: int = 3, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_top_products(log: DataFrame, k: int = 3) -> DataFrame:
     """Each month's ``k`` products with the highest estimated viewer counts."""
     from pyspark.sql import Window
 
-    est = approx_product_unique_views(log, rsd).where(F.col("year_month").isNotNull())
+    est = approx_product_unique_views(log).where(F.col("year_month").isNotNull())
     w = Window.partitionBy("year_month").orderBy(
         F.col("unique_views_estimate").desc(), F.col("product_id").asc()
     )
@@ -75,7 +80,7 @@ def sampled_quality_profile(
     x = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
     return s.agg(
         (F.count(F.lit(1)) / F.lit(fraction)).alias("row_count_estimate"),
-        (F.count_if(F.col(quote(null_col)).isNull()) / F.count(F.lit(1))).cast("double").alias("null_rate"),
+        F.try_divide(F.count_if(F.col(quote(null_col)).isNull()), F.count(F.lit(1))).cast("double").alias("null_rate"),
         F.avg(x).alias("mean"),
         F.stddev_pop(x).alias("stddev"),
     )

@@ -257,21 +257,23 @@ def result_rows(
     cfg: QualityConfig = QualityConfig(),
     by: Sequence[str] = (),
     custom_names: Sequence[str] = (),
+    only: str | None = None,
 ) -> DataFrame:
-    """Turn each statistics row into check result rows.
+    """Turn each statistics row into check result rows, or into that of the check named ``only``.
 
     A group with no rows, or with an infinite value in the z-score column, is
     unusable: it yields a single ``fetch_data`` error row instead of any check,
-    so an empty slice can never pass.
+    so an empty slice can never pass. With ``only``, an infinite value matters
+    to the outlier check alone, and Spark computes that check's statistics only.
     """
     range_failed = F.coalesce(
         (F.col("min_value") < F.lit(cfg.lower)) | (F.col("max_value") > F.lit(cfg.upper)),
         F.lit(False),
     )
-    checks = [
-        _count_row("null_values", F.col("null_count"), "Found %d null values"),
-        _count_row("outliers_z_score", F.col("outlier_count"), "Found %d outliers"),
-        _check_row(
+    named = {
+        "null_values": _count_row("null_values", F.col("null_count"), "Found %d null values"),
+        "outliers_z_score": _count_row("outliers_z_score", F.col("outlier_count"), "Found %d outliers"),
+        "value_range": _check_row(
             "value_range",
             range_failed,
             F.col("range_violations"),
@@ -280,17 +282,17 @@ def result_rows(
                 F.lit(", max="), two_decimals(F.col("max_value")),
             ),
         ),
-        _count_row("duplicate_rows", F.col("duplicate_count"), "Found %d duplicate rows"),
-    ]
+        "duplicate_rows": _count_row("duplicate_rows", F.col("duplicate_count"), "Found %d duplicate rows"),
+    }
+    checks = [named[only]] if only else [*named.values()]
     for i, name in enumerate(custom_names):
         n = F.col(f"custom_{i}")
         checks.append(
             _check_row(name, n > 0, n, F.format_string(f"Found %d rows violating {name}", n))
         )
-    reason = F.when(F.col("row_count") == 0, F.lit("the slice holds no rows")).when(
-        F.col("infinite_count") > 0,
-        F.lit(f"infinite value in column {cfg.zscore_col}"),
-    )
+    reason = F.when(F.col("row_count") == 0, F.lit("the slice holds no rows"))
+    if only in (None, "outliers_z_score"):
+        reason = reason.when(F.col("infinite_count") > 0, F.lit(f"infinite value in column {cfg.zscore_col}"))
     error = F.struct(
         F.lit(FETCH_CHECK).alias("check_name"),
         F.lit("error").alias("status"),

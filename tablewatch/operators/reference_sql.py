@@ -16,7 +16,6 @@ _FOLDERS = (_HERE, _HERE.parent / "streaming")
 SAME_AS_BATCH = {
     "stream_monthly_active_users": "monthly_active_users",
     "stream_product_unique_views": "product_unique_views",
-    "stream_engagement_report": "engagement_report",
     "stream_quarantine_bad_readings": "quarantine_bad_readings",
     "stream_missing_intervals": "missing_intervals",
     "stream_late_readings": "late_readings",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewatch.functions.columns import (
+    time_literal,
     clean,
     finite,
     field_type,
@@ -143,7 +144,7 @@ def _step_micros(step: _dt.timedelta | int) -> int:
 
 def _micros(c: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", time_literal(_dt.datetime(1970, 1, 1)), c)
 
 
 def missing_intervals(
@@ -218,7 +219,7 @@ def missing_intervals_by_key(
         "_key", "_cad", F.explode(F.sequence(F.col("_b") + 1, F.col("_next") - 1)).alias("_m")
     )
     begin_us = F.col("_m") * F.col("_cad") * F.lit(1_000_000)
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = time_literal(_dt.datetime(1970, 1, 1))
     begin = F.timestamp_add("MICROSECOND", begin_us, epoch)
     return missing_b.select(
         F.col("_key").alias(key),

@@ -23,11 +23,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch.functions.columns import month_start
+from tablewatch.functions.columns import month_start, time_literal
 from tablewatch.operators import engagement as EN
 from tablewatch.sources import sinks
 
@@ -73,8 +74,10 @@ def _merge_state(name: str, old: DataFrame | None, new: DataFrame) -> DataFrame:
 def _progress(spark: SparkSession, state_path: str):
     try:
         rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_path}/progress").collect()
-    except Exception:  # first run: nothing committed yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # first run: nothing committed yet
     if not rows:
         return None
     return max(rows, key=lambda r: r["run"])
@@ -98,9 +101,9 @@ def update_engagement_report(
     lower = last["bound"] if last else None
     arrivals = log
     if lower is not None:
-        arrivals = arrivals.where(F.col(arrival_col) >= F.lit(lower).cast("timestamp_ntz"))
+        arrivals = arrivals.where(F.col(arrival_col) >= time_literal(lower))
     if upto is not None:
-        arrivals = arrivals.where(F.col(arrival_col) < F.lit(upto).cast("timestamp_ntz"))
+        arrivals = arrivals.where(F.col(arrival_col) < time_literal(upto))
     bound_row = arrivals.agg(F.max(arrival_col).alias("m")).first()
     if bound_row["m"] is None:
         if last is None:

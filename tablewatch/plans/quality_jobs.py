@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -271,8 +272,10 @@ def _stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
     """Run dates already written under ``path`` (partition listing only)."""
     try:
         stored = sinks.read_by_run_date(spark, path)
-    except Exception:  # no output yet
-        return set()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # no output yet
     return {r[0] for r in stored.select("run_date").distinct().collect()}
 
 

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.functions.columns import time_literal
 from tablewatch.operators import activity as ACT
 from tablewatch.operators import alerts as AL
 from tablewatch.operators import engagement as EN
@@ -141,7 +142,7 @@ def z_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _single_check(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return QU.quality_suite(_slice(spark, base), CONFIG).where(F.col("check_name") == name)
+    return QU.result_rows(QU.slice_statistics(_slice(spark, base), CONFIG), CONFIG, only=name)
 
 
 def check_nulls(spark: SparkSession, base: str) -> DataFrame:
@@ -175,7 +176,7 @@ def quality_suite_empty(spark: SparkSession, base: str) -> DataFrame:
 
 
 def custom_checks(spark: SparkSession, base: str) -> DataFrame:
-    as_of_ts = F.lit(_dt.datetime(AS_OF.year, AS_OF.month, AS_OF.day)).cast("timestamp_ntz")
+    as_of_ts = time_literal(AS_OF)
     custom = {
         "negative_battery": F.col("battery_pct") < 0,
         "written_before_measured": F.col("updated_at") < F.col("measured_at"),

@@ -8,7 +8,6 @@ footers (Spark's schema discovery), never the data.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -132,6 +131,13 @@ def scan_activity_log(spark: SparkSession, base: str) -> DataFrame:
     return read_named(spark, base, "activity_log")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names; fails if nothing is there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(place).isDirectory()
+
+
 def stream_named(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``base`` with its declared schema.
 
@@ -142,7 +148,7 @@ def stream_named(spark: SparkSession, base: str, name: str, max_files_per_trigge
     from tablewatch.streaming.streams import read_stream
 
     path = table_path(base, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return read_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
     return read_stream(
         spark, base.rstrip("/"), SCHEMAS[name], file_glob=f"{name}.parquet",

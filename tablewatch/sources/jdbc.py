@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.functions.columns import midnight_before, quote
+from tablewatch.functions.columns import midnight_before, quote, time_literal
 
 
 def scan_jdbc(
@@ -56,4 +56,4 @@ def scan_jdbc(
             .option("numPartitions", str(num_partitions))
         )
     rows = reader.load()
-    return rows.where(F.col(quote(ts_col)) >= F.lit(since).cast(rows.schema[ts_col].dataType))
+    return rows.where(F.col(quote(ts_col)) >= time_literal(since, rows.schema[ts_col].dataType))

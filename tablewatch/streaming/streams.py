@@ -475,7 +475,9 @@ def _window_verdicts(stats: DataFrame, cfg: QU.QualityConfig) -> DataFrame:
     without a second pass over the rows.
     """
     k = F.lit(cfg.z_threshold) * F.col("stddev")
-    outlier = ((F.col("_zmax") - F.col("mean")) > k) | ((F.col("mean") - F.col("_zmin")) > k)
+    # Equal values deviate by nothing, though their computed mean may differ in the last digit.
+    varied = F.col("_zmax") > F.col("_zmin")
+    outlier = varied & (((F.col("_zmax") - F.col("mean")) > k) | ((F.col("mean") - F.col("_zmin")) > k))
     out_of_range = (F.col("min_value") < F.lit(cfg.lower)) | (F.col("max_value") > F.lit(cfg.upper))
     return stats.select(
         F.col("window.start").cast("timestamp_ntz").alias("window_start"),

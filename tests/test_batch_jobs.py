@@ -124,7 +124,7 @@ def test_single_checks_are_suite_rows(spark, folder):
         (tables.check_value_range, "value_range"), (tables.check_duplicates, "duplicate_rows"),
     ]:
         rows = [tuple(r) for r in fn(spark, base).collect()]
-        assert rows == [suite[name]] or (rows == [] and name not in suite)
+        assert len(rows) == 1 and (name not in suite or rows == [suite[name]])
 
 
 def test_unusable_slices_report_an_error(spark):
@@ -200,7 +200,7 @@ def test_approximate_counts_within_error(spark, folder):
     views = {(r[0], r[1]): r[2] for r in tables.product_unique_views(spark, base).collect()}
     est = {(r[0], r[1]): r[2] for r in tables.approx_product_unique_views(spark, base).collect()}
     assert set(views) == set(est)
-    assert all(abs(est[k] - v) <= max(2.0, 0.05 * v) for k, v in views.items())
+    assert all(abs(est[k] - v) <= 0.03 * v for k, v in views.items())
 
 
 def test_approximate_quantiles_within_rank_error(spark):
