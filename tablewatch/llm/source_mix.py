@@ -102,6 +102,34 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     )
 
 
+def _split(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+
+
+def _joined(words: Column, first: Column, n: Column) -> Column:
+    return F.array_join(F.slice(words, (first + 1).cast("int"), n.cast("int")), "")
+
+
+def _pieces(text: Column, start: Column, size: Column, block_words: int) -> Column:
+    """The blocks that a document reaches into, each with its share of the text.
+
+    ``start`` is the place of the document's first word in its source.
+    """
+    last = F.greatest(start, start + size - 1)
+    blocks = F.sequence(F.floor(start / block_words), F.floor(last / block_words))
+
+    def piece(words: Column, block: Column) -> Column:
+        first = F.greatest(start, block * block_words)
+        stop = F.least(start + size, (block + 1) * block_words)
+        return F.struct(block.alias("block"), _joined(words, first - start, stop - first).alias("piece"))
+
+    # The outer array of one element has the text split once, not once a block.
+    cut = F.transform(F.array(_split(text)), lambda w: F.transform(blocks, lambda b: piece(w, b)))[0]
+    whole = F.transform(blocks, lambda b: F.struct(b.alias("block"), text.alias("piece")))
+    return F.when((F.size(blocks) == 1) | text.isNull(), whole).otherwise(cut)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -116,9 +144,11 @@ def mix_sources(
 
     See :func:`source_targets` for the targets. Returns a row for every slice
     of a document in every slot that takes it: ``doc`` (a struct of all columns
-    of ``docs``; without ``with_text`` its text is null), ``size`` (the
-    document's words), ``source_size``, ``target``, ``row`` (tells rows with
-    equal doc_id apart), ``shard``, ``slot``, ``first_word`` and ``n_words``.
+    of ``docs``, its text null), ``text`` (the slice's part of the text; null
+    without ``with_text``), ``size`` (the document's words), ``source_size``,
+    ``target``, ``row`` (tells rows with equal doc_id apart), ``shard``,
+    ``slot``, ``first_word`` and ``n_words``. A document taken whole keeps its
+    text as it was; a part keeps the white space within.
     A document that the mix does not take has one row with 0 words and a null
     shard. Words are runs of characters other than ASCII white space; a null
     text has none. A null source is a source. Equal input gives an equal mix.
@@ -127,8 +157,9 @@ def mix_sources(
     c = F.col
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sources = staged(source_targets(docs.select("source", size.alias("size")), weights, share, most_repeats), "mix-sources")
-    doc = F.struct(*(c(f"`{x}`") if with_text or x.lower() != "text" else F.lit(None).cast("string").alias(x) for x in docs.columns))
-    rows = docs.select(doc.alias("doc"), size.alias("size"), c("source").alias("own_source"))
+    no_text = F.lit(None).cast("string")
+    doc = F.struct(*(no_text.alias(x) if x.lower() == "text" else c(f"`{x}`") for x in docs.columns))
+    rows = docs.select(doc.alias("doc"), (c("text") if with_text else no_text).alias("text"), size.alias("size"), c("source").alias("own_source"))
     rows = rows.join(sources, c("own_source").eqNullSafe(c("source"))).drop("source", "own_source")
     # Documents get their place in the source by chunks, so that no task orders a whole source.
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc.doc_id"), F.ceil(c("docs") / CHUNK_ROWS)))
@@ -144,31 +175,30 @@ def mix_sources(
     rows = rows.withColumn("within", F.coalesce(F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     rows = rows.withColumn("nth", F.row_number().over(own)).join(chunks, ["number", "chunk"])
     rows = rows.withColumn("start", c("offset") + c("within")).withColumn("row", F.struct("number", "chunk", "nth"))
-    last = F.greatest(c("start"), c("start") + c("size") - 1)
-    slices = rows.withColumn("block", F.explode(F.sequence(F.floor(c("start") / block_words), F.floor(last / block_words))))
+    # Texts are cut up before the blocks are dealt, lest a long one be sent whole to every block it reaches into.
+    slices = rows.select("*", F.inline(_pieces(c("text"), c("start"), c("size"), block_words))).drop("text")
     slots = _slots(sources, block_words, shard_slots, seed)
     # Slots are generated from a few rows, so their size is underrated before they exist.
     joined = slices.join(slots.hint("merge"), ["number", "block"], "left")
     head = c("block") * block_words
     first = F.greatest("start", head)
-    stop = F.least(c("start") + c("size"), head + F.coalesce("take", F.lit(0)))
+    end = c("start") + c("size")
+    n_words = F.greatest(F.least(end, head + F.coalesce("take", F.lit(0))) - first, F.lit(0))
+    all_words = F.least(end, head + block_words) - first
+    text = F.when(n_words == all_words, c("piece")).otherwise(_joined(_split(c("piece")), F.lit(0), n_words))
     return joined.select(
-        "doc", "size", "source_size", "target", "row", "shard", "slot",
-        (first - c("start")).alias("first_word"), F.greatest(stop - first, F.lit(0)).alias("n_words"),
+        "doc", text.alias("text"), "size", "source_size", "target", "row", "shard", "slot",
+        (first - c("start")).alias("first_word"), n_words.alias("n_words"),
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix in the columns of ``docs``: a row per slice, whose text is the slice's words.
 
-    A document taken whole keeps its text as it was; a part keeps the white
-    space within. ``n_chars``, where there is such a column, is the new length.
+    ``n_chars``, where there is such a column, is the new length.
     """
     taken = mix_sources(docs, **options).where(F.col("n_words") > 0)
-    words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
-    text = F.when(F.col("n_words") == F.col("size"), F.col("doc.text")).otherwise(part)
-    return with_text(taken.select("doc", text.alias("new_text")), docs.columns)
+    return with_text(taken.select("doc", F.col("text").alias("new_text")), docs.columns)
 
 
 def with_text(changed: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of what they compute; all texts and vectors are made up."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -90,6 +91,17 @@ def test_mix_reaches_targets(spark, random):
     assert back.where("id = back").select("at").distinct().count() == 1000
 
 
+def test_mix_slices_hold_their_words(spark, random):
+    texts = ["".join(f"w{n}-{i}" + str(random.choice([" ", "\n", "\t  "])) for i in range(random.integers(0, 300))) for n in range(60)] + ["  one two ", None]
+    docs = spark.createDataFrame([(n, x, f"s{n % 3}") for n, x in enumerate(texts)], "doc_id long, text string, source string")
+    slices = source_mix.mix_sources(docs, block_words=64, shard_slots=8).where("n_words > 0").select("doc.doc_id", "text", "size", "first_word", "n_words").collect()
+    assert len({r["doc_id"] for r in slices if r["n_words"] < r["size"]}) > 20
+    for r in slices:
+        whole = texts[r["doc_id"]]
+        words = re.findall(r"\S+\s*", whole)[r["first_word"] : r["first_word"] + r["n_words"]]
+        assert r["text"] == (whole if r["n_words"] == r["size"] else "".join(words))
+
+
 def test_encoding_matches_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
