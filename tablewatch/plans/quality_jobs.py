@@ -27,6 +27,10 @@ from tablewatch.operators import alerts as AL
 from tablewatch.operators import quality as QU
 from tablewatch.sources import sinks
 
+# Day records of at most this many days are sent to the tasks that hold the rows.
+MAX_DAYS_SENT = 20_000
+WINDOW_ROWS = "run_date date, window_rows bigint"
+
 
 def daily_quality_run(
     df: DataFrame,
@@ -154,6 +158,8 @@ def history_statistics(
         .groupBy("_day")
         .agg(F.sort_array(F.collect_list(F.struct("_k", "mean", "stddev"))).alias("_w"))
     )
+    if run_dates is not None and (hi - lo).days <= MAX_DAYS_SENT:
+        per_day = F.broadcast(per_day)  # a few hundred bytes a day; the rows stay where they are
     x = clean(F.col(quote(cfg.zscore_col)), field_type(df, cfg.zscore_col)).cast("double")
     hits = F.transform(
         "_w",
@@ -248,35 +254,43 @@ def backfill_history(
     """Write the history partitioned by ``run_date`` and return the stored table.
 
     With ``start``/``end`` only run dates in ``[start, end)`` are computed and
-    replaced. With ``resume`` the dates already present under ``path`` are
-    skipped, so a restart after a stop completes the missing dates only.
+    replaced. With ``resume`` the dates are skipped whose window holds as many
+    rows as when they were stored, so a restart after a stop completes the
+    missing dates, and a run over a grown table also renews those whose window
+    has grown. The row counts lie in the folder ``_window_rows`` under
+    ``path``, which readers of the history pass over.
     """
     ts = F.col(quote(cfg.ts_col))
-    span = df.where(ts.isNotNull()).agg(F.min(F.to_date(ts)).alias("a"), F.max(F.to_date(ts)).alias("b")).first()
-    if span["a"] is None:
+    # One row per day of data.
+    per_day = df.where(ts.isNotNull()).groupBy(F.to_date(ts).alias("day")).count().collect()
+    rows: dict[_dt.date, int] = {}
+    for day, n in per_day:
+        for k in range(1, cfg.lookback_days + 1):
+            run_date = day + _dt.timedelta(days=k)
+            rows[run_date] = rows.get(run_date, 0) + n
+    if not rows:
         return _empty_history(spark)
-    first = span["a"] + _dt.timedelta(days=1)
-    last = span["b"] + _dt.timedelta(days=cfg.lookback_days)
-    lo = max(first, as_date(start)) if start else first
-    hi = min(last, as_date(end) - _dt.timedelta(days=1)) if end else last
-    wanted = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    known = _stored_window_rows(spark, path)
+    lo, hi = as_date(start) if start else min(rows), as_date(end) if end else max(rows) + _dt.timedelta(days=1)
+    wanted = [d for d in sorted(rows) if lo <= d < hi]
     if resume and start is None and end is None:
-        done = _stored_dates(spark, path)
-        wanted = [d for d in wanted if d not in done]
+        wanted = [d for d in wanted if known.get(d) != rows[d]]
     if wanted:
         sinks.write_by_run_date(quality_history(df, cfg, wanted), path)
+        counts = spark.createDataFrame([(d, rows[d]) for d in wanted], WINDOW_ROWS)
+        counts.coalesce(1).write.mode("append").parquet(f"{path}/_window_rows")
     return sinks.read_by_run_date(spark, path)
 
 
-def _stored_dates(spark: SparkSession, path: str) -> set[_dt.date]:
-    """Run dates already written under ``path`` (partition listing only)."""
+def _stored_window_rows(spark: SparkSession, path: str) -> dict[_dt.date, int]:
+    """Rows in the window of each stored run date when it was last computed (windows only grow)."""
     try:
-        stored = sinks.read_by_run_date(spark, path)
+        stored = spark.read.schema(WINDOW_ROWS).parquet(f"{path}/_window_rows")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return set()  # no output yet
-    return {r[0] for r in stored.select("run_date").distinct().collect()}
+        return {}  # no output yet
+    return {r[0]: r[1] for r in stored.groupBy("run_date").agg(F.max("window_rows")).collect()}
 
 
 def fit_scaler(df: DataFrame, col: str, start, end, ts_col: str = "updated_at") -> DataFrame:

@@ -408,6 +408,8 @@ def engagement_report_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 SPAN_START = _dt.datetime(2024, 10, 1)
 SPAN_END = _dt.datetime(2025, 1, 1)
+# Readings of the span are written by then; later write times are clock faults.
+WRITTEN_BY = SPAN_END + _dt.timedelta(days=7)
 
 
 def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -513,7 +515,8 @@ def stream_duplicates(spark: SparkSession, base: str) -> DataFrame:
     from tablewatch.streaming import streams as ST
 
     out = _out(spark, "stream-duplicates")
-    ST.run_to_end(ST.stream_duplicates(_stream(spark, base, "sensor_readings"), f"{out}/groups", f"{out}/checkpoint"))
+    readings = _stream(spark, base, "sensor_readings")
+    ST.run_to_end(ST.stream_duplicates(readings, f"{out}/groups", f"{out}/checkpoint", not_after=WRITTEN_BY))
     ST.close_duplicates(spark, _readings(spark, base), f"{out}/groups", f"{out}/closing")
     schema = _schema("sensor_readings", T.StructField("copies", T.LongType()))
     return spark.read.schema(schema).parquet(f"{out}/groups").unionByName(
@@ -525,7 +528,8 @@ def _quality_windows(spark: SparkSession, base: str) -> str:
     from tablewatch.streaming import streams as ST
 
     out = _out(spark, "stream-windows")
-    ST.run_to_end(ST.stream_quality_windows(_stream(spark, base, "sensor_readings"), out, f"{out}/checkpoint", CONFIG))
+    readings = _stream(spark, base, "sensor_readings")
+    ST.run_to_end(ST.stream_quality_windows(readings, out, f"{out}/checkpoint", CONFIG, not_after=WRITTEN_BY))
     ST.close_quality_windows(spark, _readings(spark, base), out, CONFIG)
     return out
 
@@ -551,7 +555,7 @@ def stream_missing_intervals(spark: SparkSession, base: str) -> DataFrame:
     ST.run_to_end(
         ST.stream_missing_intervals(
             _stream(spark, base, "sensor_readings"), out, f"{out}/checkpoint",
-            "measured_at", "updated_at", SPAN_START, SPAN_END,
+            "measured_at", "updated_at", SPAN_START, SPAN_END, not_after=WRITTEN_BY,
         )
     )
     ST.close_missing_intervals(spark, out, SPAN_START, SPAN_END)

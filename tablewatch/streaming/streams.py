@@ -112,6 +112,23 @@ def with_event_time(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn(EVENT_TIME, F.col(quote(ts_col)).cast("timestamp"))
 
 
+def latest_credible(not_after: _dt.datetime | None) -> Column:
+    """The latest time a row can truly bear: ``not_after``, or by default the time of its micro-batch."""
+    return F.current_timestamp() if not_after is None else time_literal(not_after).cast("timestamp")
+
+
+def with_credible_watermark(df: DataFrame, ts_col: str, delay: str, not_after: _dt.datetime | None) -> DataFrame:
+    """Add the event time with a watermark that rows dated ahead (clock faults) do not advance.
+
+    Only the first part of the union carries a watermark, and the whole takes
+    it over. Rows dated ahead thus count in their own groups, which stay open
+    until credible rows reach their time.
+    """
+    timed = with_event_time(df, ts_col)
+    ahead = F.coalesce(F.col(EVENT_TIME) > latest_credible(not_after), F.lit(False))
+    return timed.where(~ahead).withWatermark(EVENT_TIME, delay).union(timed.where(ahead))
+
+
 # Stateless splits -----------------------------------------------------------
 
 def stream_null_rows(
@@ -381,18 +398,20 @@ def stream_duplicates(
     checkpoint: str,
     ts_col: str = "updated_at",
     delay: str = "1 hour",
+    not_after: _dt.datetime | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append each group of whole-row copies (more than one member) once it is final.
 
     Copies share ``ts_col``, which is one of the grouped columns, so the
     watermark on it evicts a group's state once no copy can still arrive.
+    Rows dated after ``not_after`` do not advance it.
     Groups whose time is NULL, and the newest groups at the end of a bounded
     input, are finalised by ``close_duplicates``.
     """
-    cleaned = with_event_time(stream.select(*QU.cleaned_columns(stream)), ts_col)
+    cleaned = stream.select(*QU.cleaned_columns(stream))
     groups = (
-        cleaned.withWatermark(EVENT_TIME, delay)
+        with_credible_watermark(cleaned, ts_col, delay, not_after)
         .groupBy(*[quote(c) for c in stream.columns], EVENT_TIME)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
@@ -536,6 +555,7 @@ def stream_quality_windows(
     checkpoint: str,
     cfg: QU.QualityConfig = QU.QualityConfig(),
     delay: str = "1 hour",
+    not_after: _dt.datetime | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Sliding ``[d - lookback, d)`` quality windows for each midnight ``d``, and their alerts.
@@ -545,11 +565,11 @@ def stream_quality_windows(
     batch's released windows go to ``out/windows`` and their failed verdicts
     to ``out/outbox``, both as partition ``batch_id=N``, so a restart never
     writes an alert twice. Only the aggregate per window is kept in state.
+    Rows dated after ``not_after`` count in their windows but release none.
     """
     days = f"{cfg.lookback_days} days"
     stats = (
-        with_event_time(stream.where(F.col(quote(cfg.ts_col)).isNotNull()), cfg.ts_col)
-        .withWatermark(EVENT_TIME, delay)
+        with_credible_watermark(stream.where(F.col(quote(cfg.ts_col)).isNotNull()), cfg.ts_col, delay, not_after)
         .groupBy(F.window(F.col(EVENT_TIME), days, "1 day"))
         .agg(*_window_aggregates(cfg))
     )
@@ -619,13 +639,15 @@ def stream_missing_intervals(
     end: _dt.datetime,
     step: _dt.timedelta = _dt.timedelta(hours=1),
     lateness: _dt.timedelta = _dt.timedelta(hours=72),
+    not_after: _dt.datetime | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Report buckets of ``[start, end)`` that stay empty, once no late row can fill them.
 
     Rows arrive in order of ``write_col`` and at most ``lateness`` after their
     ``event_col``. After each batch the horizon is the newest write time minus
-    the lateness: buckets before it can no longer receive rows. Batch ``N``
+    the lateness: buckets before it can no longer receive rows. Write times
+    after ``not_after`` are clock faults and do not move it. Batch ``N``
     reads only what batch ``N - 1`` left: its horizon (``out/horizon``) and the
     filled buckets at or past it (``out/pending``). With its own filled
     buckets it writes the empty buckets between the two horizons
@@ -644,7 +666,8 @@ def stream_missing_intervals(
         seen = batch.where((ev >= s_lit) & (ev < e_lit)).select(
             F.floor(F.timestamp_diff("MICROSECOND", s_lit, ev) / F.lit(step_us)).cast("bigint").alias("id")
         )
-        high = batch.agg(F.max(quote(write_col))).first()[0]
+        written = F.col(quote(write_col))
+        high = batch.where(written.cast("timestamp") <= latest_credible(not_after)).agg(F.max(written)).first()[0]
         prev = read_partition(spark, f"{out}/horizon", batch_id - 1, HORIZON_SCHEMA).first()
         lo = prev["horizon"] if prev is not None else 0
         newest = max([v for v in (high, prev["high_water"] if prev else None) if v is not None], default=None)

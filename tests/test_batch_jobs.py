@@ -115,6 +115,15 @@ def test_backfill_resumes_and_reruns_in_place(spark, scratch):
     assert bag(whole.select(*cols).collect()) == bag(QJ.quality_history(readings).collect())
 
 
+def test_backfill_renews_dates_whose_window_has_grown(spark, scratch):
+    readings = scan_table(spark, data_dir("sf0.01"))
+    path = f"{scratch}/history"
+    QJ.backfill_history(spark, readings.where(F.col("updated_at") < "2024-12-20 07:00:00"), path)
+    grown = QJ.backfill_history(spark, readings, path)
+    fresh = QJ.quality_history(readings)
+    assert bag(grown.select(*fresh.columns).collect()) == bag(fresh.collect())
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_single_checks_are_suite_rows(spark, folder):
     base = data_dir(folder)

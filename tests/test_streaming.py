@@ -85,6 +85,16 @@ def _reading_parts():
     return first, second, third
 
 
+NOT_AFTER = D(2025, 1, 1)
+
+
+def _reading_parts_with_clock_faults():
+    """The same feed with rows dated a year ahead in its first arrival, two of them equal."""
+    first, second, third = _reading_parts()
+    ahead = [_reading(i, "snr-001-00004", D(2025, 12, d, 5), D(2025, 12, d, 5, 1)) for i, d in ((2000, 6), (2001, 7), (2001, 7))]
+    return first + ahead, second, third
+
+
 def _write_parts(spark, folder, schema, parts):
     paths = []
     for i, rows in enumerate(parts):
@@ -195,19 +205,20 @@ def test_merge_stream_keeps_latest_version(spark, scratch):
     assert recal["status"] == "recalibrated"
 
 
-def test_duplicates_stream_with_closing(spark, scratch):
+@pytest.mark.parametrize("make_parts, groups", [(_reading_parts, 2), (_reading_parts_with_clock_faults, 3)])
+def test_duplicates_stream_with_closing(spark, scratch, make_parts, groups):
     schema = SENSOR_READINGS_SCHEMA
 
     def close(whole, out):
         ST.close_duplicates(spark, whole, f"{out}/groups", f"{out}/closing")
 
     rows, out = _run_in_parts(
-        spark, scratch, schema, _reading_parts(),
-        lambda s, o, c: ST.stream_duplicates(s, f"{o}/groups", c), close,
+        spark, scratch, schema, make_parts(),
+        lambda s, o, c: ST.stream_duplicates(s, f"{o}/groups", c, not_after=NOT_AFTER), close,
     )
     got = spark.read.parquet(f"{out}/groups").unionByName(spark.read.parquet(f"{out}/closing"))
     _same(got, VI.duplicate_rows(rows))
-    assert got.count() == 2
+    assert got.count() == groups
 
 
 def _brute_windows(rows, cfg):
@@ -239,15 +250,18 @@ def _brute_windows(rows, cfg):
     return out
 
 
-def test_quality_windows_stream_matches_first_principles(spark, scratch):
+@pytest.mark.parametrize("make_parts", [_reading_parts, _reading_parts_with_clock_faults])
+def test_quality_windows_stream_matches_first_principles(spark, scratch, make_parts):
     cfg = QU.QualityConfig()
 
     def close(whole, out):
+        released = ST.read_batches(spark, f"{out}/windows", ST.WINDOW_SCHEMA)
+        assert 0 < released.count() and released.agg(F.max("window_end")).first()[0] <= D(2024, 12, 11)
         ST.close_quality_windows(spark, whole, out, cfg)
 
     rows, out = _run_in_parts(
-        spark, scratch, SENSOR_READINGS_SCHEMA, _reading_parts(),
-        lambda s, o, c: ST.stream_quality_windows(s, o, c, cfg), close,
+        spark, scratch, SENSOR_READINGS_SCHEMA, make_parts(),
+        lambda s, o, c: ST.stream_quality_windows(s, o, c, cfg, not_after=NOT_AFTER), close,
     )
     got = ST.read_batches(spark, f"{out}/windows", ST.WINDOW_SCHEMA).drop(ST.BATCH_COL)
     assert got.count() == got.select("window_start").distinct().count()
@@ -260,7 +274,8 @@ def test_quality_windows_stream_matches_first_principles(spark, scratch):
     assert alerts.count() == alerts.select("run_date", "check_name").distinct().count()
 
 
-def test_missing_intervals_stream_reports_only_final_gaps(spark, scratch):
+@pytest.mark.parametrize("make_parts", [_reading_parts, _reading_parts_with_clock_faults])
+def test_missing_intervals_stream_reports_only_final_gaps(spark, scratch, make_parts):
     start, end = D(2024, 12, 1), D(2024, 12, 11)
     step, late = dt.timedelta(hours=6), dt.timedelta(hours=30)
 
@@ -268,9 +283,9 @@ def test_missing_intervals_stream_reports_only_final_gaps(spark, scratch):
         ST.close_missing_intervals(spark, out, start, end, step)
 
     rows, out = _run_in_parts(
-        spark, scratch, SENSOR_READINGS_SCHEMA, _reading_parts(),
+        spark, scratch, SENSOR_READINGS_SCHEMA, make_parts(),
         lambda s, o, c: ST.stream_missing_intervals(
-            s, o, c, "measured_at", "updated_at", start, end, step, late
+            s, o, c, "measured_at", "updated_at", start, end, step, late, NOT_AFTER
         ),
         close,
     )
