@@ -3,7 +3,12 @@
 A text is a vector of hashed letter n-grams (one to three characters) with
 TF-IDF weights and length one. The vectors of a language's sample are
 clustered, and a text gets the language of the centroid with the largest
-cosine, unless even that one is too far away.
+cosine.
+
+A text is rejected if it lies further from the mean direction of that language
+than the language's own texts do. The mean decides, not the centroid: a small
+cluster may hold passages in a foreign language and would let that one in.
+Short texts lie further off than long ones, so every size has its own limit.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from tablewatch.llm.staging import staged
 
 BUCKETS = 4096
 UNKNOWN = "und"
+SIZES = BUCKETS.bit_length()
+LEAST_MEASURES = 20
 
 
 def _letter_table() -> np.ndarray:
@@ -73,21 +80,57 @@ def cluster_directions(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def size_class(counts: np.ndarray) -> int:
+    """Size of a text by its number of different n-grams, in powers of two; repetition adds nothing."""
+    return int(np.log2(np.count_nonzero(counts)).round())
+
+
+def own_cosines(texts: list[str], vectors: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size classes and cosines of texts and of their beginnings, each to the mean direction of the other texts."""
+    total = vectors.sum(axis=0)
+    found = []
+    for text, vector in zip(texts, vectors, strict=True):
+        others = _unit(total - vector)
+        for length in (*(n for n in (16, 32, 64, 128, 256, 512, 1024, 2048) if n < len(text)), len(text)):
+            if (counts := gram_counts(text[:length])) is not None:
+                found.append((size_class(counts), others @ gram_vector(counts, idf)))
+    sizes, cosines = zip(*found, strict=True)
+    return np.array(sizes), np.array(cosines)
+
+
+def size_limits(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """For every size class a cosine that texts of the language hardly ever fall below.
+
+    It is three quarters of what all but one in a hundred reach. Sizes with too
+    few measures take theirs from the sizes around them; below the smallest
+    measured size there is no limit.
+    """
+    known = np.flatnonzero(np.bincount(sizes, minlength=SIZES) >= LEAST_MEASURES)
+    if not len(known):
+        return np.zeros(SIZES)
+    return np.interp(np.arange(SIZES), known, [0.75 * np.quantile(cosines[sizes == n], 0.01) for n in known], left=0)
+
+
 @dataclass
 class LanguageModel:
-    """``centres[i]`` is a centroid of language ``languages[i]``."""
+    """``centres[i]`` is a centroid of language ``languages[i]``.
+
+    ``means[i]`` is the mean direction of that language and ``limits[i]`` the
+    least cosine to it by size class.
+    """
 
     idf: np.ndarray
     languages: list[str]
     centres: np.ndarray
-    least_cosine: float
+    means: np.ndarray
+    limits: np.ndarray
 
     def predict(self, text: Column) -> Column:
         """A struct of ``lang``, ``score`` (the cosine, 0 to 1) and ``rejected``.
 
         Texts that are null or have no letter are ``und`` with score 0 and
-        rejected. Others get the nearest language and are rejected if their
-        cosine is under ``least_cosine``.
+        rejected. Others get the nearest language and are rejected if they are
+        too far from its mean direction for a text of their size.
         """
 
         @F.pandas_udf("lang string, score double, rejected boolean")
@@ -98,10 +141,11 @@ class LanguageModel:
                 if counts is None or not self.languages:
                     out.append((UNKNOWN, 0.0, True))
                     continue
-                cosines = self.centres @ gram_vector(counts, self.idf)
+                vector = gram_vector(counts, self.idf)
+                cosines = self.centres @ vector
                 best = int(cosines.argmax())
                 score = float(np.clip(cosines[best], 0, 1))
-                out.append((self.languages[best], score, score < self.least_cosine))
+                out.append((self.languages[best], score, bool(self.means[best] @ vector < self.limits[best, size_class(counts)])))
             return pd.DataFrame(out, columns=["lang", "score", "rejected"])
 
         return nearest(text)
@@ -124,9 +168,10 @@ def fit_languages(
 ) -> LanguageModel:
     """A model of the languages named in ``docs(doc_id, text, lang)``; rows without one are passed over.
 
-    Document frequencies cover all those rows. The centroids come from at most
-    ``sample_rows`` texts of each language. Without any labelled text the
-    model knows no language and rejects everything.
+    Document frequencies cover all those rows. The centroids and limits come
+    from at most ``sample_rows`` texts of each language; no limit is under
+    ``least_cosine``. Without any labelled text the model knows no language and
+    rejects everything.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     rows = known.select("text").mapInPandas(_bucket_documents, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).collect()
@@ -139,10 +184,16 @@ def fit_languages(
     ids = known.where(F.col("doc_id").isNotNull()).select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
     sample = staged(known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi"), "language-sample")
 
-    def clustered(group: pd.DataFrame) -> pd.DataFrame:
-        found = [gram_vector(c, idf) for x in group.text if (c := gram_counts(x)) is not None]
-        centres = cluster_directions(np.array(found), centroids) if found else []
-        return pd.DataFrame({"lang": group.lang.iloc[0], "centre": pd.Series(list(centres), dtype=object)})
-
-    centres = sample.groupBy("lang").applyInPandas(clustered, "lang string, centre array<float>").orderBy("lang").collect()
-    return LanguageModel(idf, [lang for lang, _ in centres], np.array([c for _, c in centres], dtype=np.float32), least_cosine)
+    def learnt(group: pd.DataFrame) -> pd.DataFrame:
+        counted = [(x, c) for x in group.text if (c := gram_counts(x)) is not None]
+        found = []
+        if counted:
+            vectors = np.array([gram_vector(c, idf) for _, c in counted])
+            limits = np.maximum(size_limits(*own_cosines([x for x, _ in counted], vectors, idf)), least_cosine)
+            mean = _unit(vectors.sum(axis=0))
+            found = [(group.lang.iloc[0], centre, mean, limits) for centre in cluster_directions(vectors, centroids)]
+        return pd.DataFrame(found, columns=["lang", "centre", "mean", "limits"], dtype=object)
+
+    fitted = sample.groupBy("lang").applyInPandas(learnt, "lang string, centre array<float>, mean array<float>, limits array<double>").orderBy("lang").collect()
+    centres, means = (np.array([r[name] for r in fitted], dtype=np.float32) for name in ("centre", "mean"))
+    return LanguageModel(idf, [r["lang"] for r in fitted], centres, means, np.array([r["limits"] for r in fitted]))

@@ -8,6 +8,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from conftest import data_dir
 from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_dedup, vector_search
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
@@ -113,6 +115,16 @@ def test_encoding_matches_the_tokenizers_library(spark):
         assert row["ids"] == wanted and row["decoded"] == library.decode(wanted, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("missing", ["de", "en", "es", "fr"])
+def test_texts_in_a_language_without_labels_go_and_others_stay(spark, missing):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).withColumn("written_in", F.col("lang"))
+    docs = docs.withColumn("lang", F.when(F.col("lang") != missing, F.col("lang")))
+    share = lambda df: {r[0]: r[1] for r in df.groupBy(F.col("written_in") == missing).count().collect()}
+    kept, all_ = share(corpus_pipeline.known_language(spark, docs, "")), share(docs)
+    assert kept.get(True, 0) <= 0.03 * all_[True]
+    assert kept[False] >= 0.99 * all_[False]
+
+
 def test_personal_data_and_licences(spark):
     text = "mail a.b@c.org or +1 (555) 010-9999; 4111 1111 1111 1111 at 10.0.0.256 and 10.0.0.1. MIT License, mit license"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
