@@ -4,13 +4,15 @@ Each vector is cut into two halves and each half is quantised with its own
 small codebook, so ``codes`` centroids a half give ``codes`` squared cells. A
 query visits cells in the order of the summed distance of its halves to the
 two centroids, taken from a heap, until they hold the wanted share of all
-rows. The rows of those cells are then ranked by their true distance.
+rows. The rows of those cells are then ranked by their true distance. Vectors
+of different lengths have no distance, so each length has an index of its own.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -87,31 +89,8 @@ def _nearest(k: int):
     return of
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.65, codes: int = 32, sample_rows: int = 20_000
-) -> DataFrame:
-    """The ``k`` nearest of ``vectors`` found for each of ``queries``, by Euclidean distance.
-
-    Both tables have ``vec_id, embedding``; other columns are ignored. Returns
-    ``query_id, rank, vec_id, score``, nearest first and ties to the smaller
-    vec_id. A row is no neighbour of a query with its own vec_id. Vectors that
-    are null, zero or hold null or non-finite components take no part, nor do
-    rows without a vec_id or whose length is not the most common one. Repeated
-    rows of ``vectors`` are separate neighbours; an empty table gives an empty
-    result.
-
-    ``share`` is the part of all rows whose cells a query visits: vectors
-    without cluster structure need a large one, clustered embeddings a small
-    one. The codebooks (at most 63 codes) are fitted on ``sample_rows`` rows;
-    every row is indexed.
-    """
-    spark = vectors.sparkSession
-    usable = lambda df: df.where(usable_vector(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").alias("vector"))
-    lengths = usable(vectors).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    length, total = lengths
-    rows, asked = (usable(df).where(F.size("vector") == length) for df in (vectors, queries))
+def _found_in_cells(rows: DataFrame, asked: DataFrame, length: int, total: int, k: int, share: float, codes: int, sample_rows: int) -> DataFrame:
+    """Candidates for each of ``asked`` among the ``total`` rows, the nearest ``k`` of every tile; all vectors have ``length``."""
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()], dtype=np.float64)
     half = length // 2
     left, right = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
@@ -143,7 +122,35 @@ def nearest_neighbours(
         F.collect_list(F.struct("vec_id", "vector", "cells")).alias("queries")
     )
     pairs = asked_tiles.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), (tiles - 1).cast("long")))).join(row_tiles, ["part", "tile"])
-    found = pairs.select("queries", "rows").mapInPandas(_nearest(k), FOUND)
+    return pairs.select("queries", "rows").mapInPandas(_nearest(k), FOUND)
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.65, codes: int = 32, sample_rows: int = 20_000
+) -> DataFrame:
+    """The ``k`` nearest of ``vectors`` found for each of ``queries``, by Euclidean distance.
+
+    Both tables have ``vec_id, embedding``; other columns are ignored. Returns
+    ``query_id, rank, vec_id, score``, nearest first and ties to the smaller
+    vec_id. A row is no neighbour of a query with its own vec_id. Vectors that
+    are null, zero or hold null or non-finite components take no part, nor do
+    rows without a vec_id. The neighbours of a query have its length. Repeated
+    rows of ``vectors`` are separate neighbours; an empty table gives an empty
+    result.
+
+    ``share`` is the part of all rows of its length whose cells a query visits:
+    vectors without cluster structure need a large one, clustered embeddings a
+    small one. The codebooks (at most 63 codes) are fitted on ``sample_rows``
+    rows of each length; every row is indexed.
+    """
+    spark = vectors.sparkSession
+    usable = lambda df: df.where(usable_vector(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").alias("vector"))
+    rows, asked = usable(vectors), usable(queries)
+    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy("n").collect()  # one row per length
+    if not lengths:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    of_length = lambda df, n: df.where(F.size("vector") == n)
+    found = reduce(DataFrame.union, (_found_in_cells(of_length(rows, n), of_length(asked, n), n, total, k, share, codes, sample_rows) for n, total in lengths))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -71,6 +71,16 @@ def test_vectors(spark, random):
         assert [r["vec_id"] for r in sorted(near, key=lambda r: r["rank"]) if r["query_id"] == q] == np.argsort(distance)[:5].tolist()
 
 
+def test_neighbours_of_every_vector_length(spark, random):
+    x = {n: random.normal(size=(rows, n)) for n, rows in ((1, 9), (5, 40), (16, 80))}
+    rows = [(1000 * n + i, v.tolist()) for n, vectors in x.items() for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([*rows, (7, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    near = vector_search.nearest_neighbours(table, table.where("vec_id % 1000 < 8"), k=5, share=1.0, codes=8).collect()
+    found = {q: [r["vec_id"] for r in sorted(near, key=lambda r: r["rank"]) if r["query_id"] == q] for q in {r["query_id"] for r in near}}
+    order = lambda n, i: [1000 * n + int(j) for j in np.argsort(np.linalg.norm(x[n] - x[n][i], axis=1)) if j != i]
+    assert found == {1000 * n + i: order(n, i)[:5] for n in x for i in range(8)}
+
+
 def test_repeated_lines(spark):
     line = "A line that several documents share."
     rows = [(1, f"{line}\nown"), (2, f"  {line.upper()}\t\n{line}"), (3, f"x\n{line}"), (4, "short\nshort"), (5, "short")]
