@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_dedup, vector_search
+from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_codes, vector_dedup, vector_search
 from tablewatch.llm.staging import staged
 from tablewatch.sources.files import table_path
 
@@ -95,3 +96,19 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen-byte code of every embedding, with its error and that of all embeddings of its label."""
+    lengths = vector_codes.compress_vectors(_read(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    columns = "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+    return reduce(DataFrame.union, map(_with_label_errors, lengths), spark.createDataFrame([], columns))
+
+
+def _with_label_errors(coded: vector_codes.VectorCodes, spread: int = 32) -> DataFrame:
+    """The rows of ``coded`` with the errors added up by label; each label's rows are spread over several tasks."""
+    rows = staged(coded.rows, "vector-codes").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(spread)))
+    totals = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    totals = totals.withColumn("of_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
+    joined = rows.join(totals, F.col("label").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
