@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_codes, vector_dedup, vector_search
+from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, secret_scan, simhash, source_mix, vector_codes, vector_dedup, vector_search
 from tablewatch.llm.staging import staged
 from tablewatch.sources.files import table_path
 
@@ -70,12 +70,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Places of personal data in every document."""
-    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    return _span_columns(personal_data.find_personal_data(_read(spark, folder, "documents")), personal_data.BASE_KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document."""
+    return _span_columns(secret_scan.find_secrets(_read(spark, folder, "documents")), secret_scan.BASE_KINDS)
+
+
+def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts, a digest and a list of the spans found in each document."""
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select(
-        "doc_id", *map(count, personal_data.BASE_KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
-    )
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
