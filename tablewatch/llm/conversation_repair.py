@@ -169,14 +169,13 @@ def _edits(kinds: pd.Series, before: pd.Series, after: pd.Series, closing: pd.Se
 def _in_order(turns: DataFrame) -> DataFrame:
     """The turns with their ``place`` in the order of conversations and turns, and what their text lacks."""
     text, row = F.col("text"), F.monotonically_increasing_id().alias("row")
-    order = ["conv_id", "turn", "role", "opening", "digest", "row"]
-    keyed = turns.select("conv_id", "turn", "role", "text", F.substring(text, 1, 64).alias("opening"), F.sha2(text, 256).alias("digest"), row)
     blank = ~F.coalesce(text.rlike(f"[^{BLANKS}]"), F.lit(False))
     # The row number parts equal rows, so that no partition has to take all copies of a turn.
-    dealt = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["conv_id", "turn", "role", F.substring(text, 1, 64), F.xxhash64(text), "row"]
+    dealt = turns.select("conv_id", "turn", "role", "text", row).repartitionByRange(*order).sortWithinPartitions(*order)
     return staged(
         dealt.select(
-            F.monotonically_increasing_id().alias("place"), "conv_id", "turn", "role", "text", "digest",
+            F.monotonically_increasing_id().alias("place"), "conv_id", "turn", "role", "text", F.unhex(F.sha2(text, 256)).alias("digest"),
             blank.alias("blank"), (~blank & ~text.rlike(rf"[.!?][{BLANKS}]*\z")).alias("cut"),
         ),
         "ordered-turns",
