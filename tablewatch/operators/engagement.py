@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import month_start
+from tablewatch.operators.ranking import distributed_rank
 
 VIEW_TYPE = "view_product"
 
@@ -150,8 +151,13 @@ def _rank_window():
 
 
 def product_rank(views: DataFrame) -> DataFrame:
-    """Rank products within each month by viewers, ties by ascending product id."""
-    return views.withColumn("rank", F.row_number().over(_rank_window()))
+    """Rank products within each month by viewers, ties by ascending product id.
+
+    The whole catalogue is sorted across the cluster, so a month may hold more
+    products than one task can sort.
+    """
+    order = (F.col("unique_views").desc(), F.col("product_id").asc_nulls_last())
+    return distributed_rank(views, ("year_month",), order)
 
 
 def top_products(views: DataFrame, k: int = 3) -> DataFrame:
@@ -161,7 +167,7 @@ def top_products(views: DataFrame, k: int = 3) -> DataFrame:
     ``WindowGroupLimit`` that keeps only ``k`` rows per month before the
     shuffle, so the window never sorts a whole month's catalogue in one task.
     """
-    return product_rank(views).where(F.col("rank") <= k)
+    return views.withColumn("rank", F.row_number().over(_rank_window())).where(F.col("rank") <= k)
 
 
 def top_product_arrays(top: DataFrame) -> DataFrame:

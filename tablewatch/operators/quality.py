@@ -9,10 +9,9 @@ return NaN and every comparison with it would misfire.
 
 All statistics come from one aggregation per grouping; the outlier count needs
 the final mean and deviation, so it is a second pass that reads them as a
-scalar subquery (one value computed once, not a join). Repeated rows need a
-shuffle on every column and are the costliest part; Spark's partial aggregation
-collapses copies map-side, so even a heavily repeated row never piles up in one
-task. With ``by`` keys every statistic is computed per group instead.
+scalar subquery (one value computed once, not a join). Repeated rows are found
+from row hashes, so that rows which occur once never shuffle as a whole. With
+``by`` keys every statistic is computed per group instead.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from tablewatch.functions.columns import (
     quote,
     time_literal,
 )
+from tablewatch.operators.repeats import repeated_rows
 
 CHECK_NAMES = ("null_values", "outliers_z_score", "value_range", "duplicate_rows")
 FETCH_CHECK = "fetch_data"
@@ -97,20 +97,13 @@ def window_rows(df: DataFrame, ts_col: str, start, end) -> DataFrame:
     return df.where((col >= time_literal(start, dtype)) & (col < time_literal(end, dtype)))
 
 
-def cleaned_columns(df: DataFrame) -> list[Column]:
-    """Every column, with NaN turned into NULL in float columns, names kept."""
-    return [
-        clean(F.col(quote(f.name)), f.dataType).alias(f.name) if is_float(f.dataType)
-        else F.col(quote(f.name))
-        for f in df.schema.fields
-    ]
-
-
 def duplicate_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows minus distinct rows (whole-row equality, NaN equal to NULL), per ``by`` group."""
-    groups = df.select(*cleaned_columns(df)).groupBy(*[quote(c) for c in df.columns]).count()
-    return groups.groupBy(*[quote(b) for b in by]).agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_count")
+    """Rows minus distinct rows (whole-row equality, NaN equal to NULL).
+
+    With ``by`` keys there is one row per group that has repeated rows.
+    """
+    return repeated_rows(df, "_copies").groupBy(*[quote(b) for b in by]).agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_count")
     )
 
 
@@ -216,7 +209,9 @@ def slice_statistics(
     with_m = _join_by(df, base.select(*keys, "mean", "stddev"), by)
     outliers = with_m.groupBy(*keys).agg(F.count_if(over).alias("outlier_count"))
     out = _join_by(base, outliers, by)
-    return _join_by(out, duplicate_counts(df, by), by)
+    return _join_by(out, duplicate_counts(df, by), by).withColumn(
+        "duplicate_count", F.coalesce("duplicate_count", F.lit(0).cast("bigint"))
+    )
 
 
 def quality_profile(df: DataFrame, cfg: QualityConfig = QualityConfig(), by: Sequence[str] = ()) -> DataFrame:

@@ -28,7 +28,8 @@ from tablewatch.functions.columns import (
     reasons,
     time_literal,
 )
-from tablewatch.operators.quality import cleaned_columns, z_value
+from tablewatch.operators.quality import z_value
+from tablewatch.operators.repeats import repeated_rows
 
 SENSOR_LIMITS = {
     "temperature": (-50.0, 50.0),
@@ -112,12 +113,7 @@ def out_of_range_rows(
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Each group of whole-row copies with more than one member, NaN shown as NULL."""
-    return (
-        df.select(*cleaned_columns(df))
-        .groupBy(*[quote(c) for c in df.columns])
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return repeated_rows(df)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

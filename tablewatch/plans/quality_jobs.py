@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions.columns import as_date, clean, field_type, infinite, is_float, quote
 from tablewatch.operators import alerts as AL
 from tablewatch.operators import quality as QU
+from tablewatch.session import scratch_path
 from tablewatch.sources import sinks
 
 # Day records of at most this many days are sent to the tasks that hold the rows.
@@ -43,20 +44,18 @@ def daily_quality_run(
 ) -> DataFrame:
     """Run one day's checks and return its alert rows (none when the run passed).
 
-    When paths are given, the statistics go to ``metrics_path``, the check
-    results and verdict to ``results_path`` and the alerts to ``outbox_path``,
-    each under ``run_date = as_of``. The slice's statistics are computed once
-    and reused by every output.
+    The run's statistics are computed once and stored as one row, from which
+    the checks, the verdict and the alerts are derived. When paths are given,
+    that row goes to ``metrics_path``, the check results and verdict to
+    ``results_path`` and the alerts to ``outbox_path``, each under
+    ``run_date = as_of``.
     """
+    spark = df.sparkSession
     sl = QU.recent_rows(df, cfg.ts_col, as_of, cfg.lookback_days)
-    stats = QU.slice_statistics(sl, cfg)
-    results = QU.result_rows(stats, cfg)
+    path = metrics_path or scratch_path(spark, "run-statistics")
+    sinks.write_metrics(QU.slice_statistics(sl, cfg), path, as_of)
+    results = QU.result_rows(sinks.read_run_partition(spark, path, as_of), cfg)
     alerts = AL.run_alerts(results, project_key)
-    if metrics_path:
-        profile = stats.select(
-            "row_count", "null_count", "min_value", "max_value", "mean", "stddev", "duplicate_count"
-        )
-        sinks.write_metrics(profile, metrics_path, as_of)
     if results_path:
         verdict = AL.quality_verdict(results)
         sinks.write_run_partition(results, f"{results_path.rstrip('/')}/checks", as_of)
@@ -85,7 +84,7 @@ def _day_statistics(sl: DataFrame, cfg: QU.QualityConfig, day: str) -> DataFrame
         (F.var_pop(x) * F.count(x)).alias("xm2"),
     )
     dups = QU.duplicate_counts(sl, by=(day,)).withColumnRenamed("duplicate_count", "dups")
-    return base.join(dups, day, "left")
+    return base.join(dups, day, "left").withColumn("dups", F.coalesce("dups", F.lit(0).cast("bigint")))
 
 
 def quality_history(

@@ -58,6 +58,11 @@ def read_by_run_date(spark: SparkSession, path: str, schema: T.StructType | None
     return df.withColumn("run_date", F.col("run_date").cast("date"))
 
 
+def read_run_partition(spark: SparkSession, path: str, run_date) -> DataFrame:
+    """The rows stored under one ``run_date``, without that column."""
+    return spark.read.parquet(_partition_folder(path, run_date))
+
+
 def write_metrics(stats: DataFrame, path: str, run_date) -> None:
     """Publish one run's statistics under ``run_date``; a rerun replaces its own date."""
     rd = F.lit(as_date(run_date).isoformat()).cast("date")

@@ -38,6 +38,7 @@ from tablewatch.operators import engagement as EN
 from tablewatch.operators import quality as QU
 from tablewatch.operators import sensors as SE
 from tablewatch.operators import violations as VI
+from tablewatch.operators.repeats import cleaned_columns
 from tablewatch.plans import engagement_jobs as EJ
 
 BATCH_COL = "batch_id"
@@ -409,7 +410,7 @@ def stream_duplicates(
     Groups whose time is NULL, and the newest groups at the end of a bounded
     input, are finalised by ``close_duplicates``.
     """
-    cleaned = stream.select(*QU.cleaned_columns(stream))
+    cleaned = stream.select(*cleaned_columns(stream))
     groups = (
         with_credible_watermark(cleaned, ts_col, delay, not_after)
         .groupBy(*[quote(c) for c in stream.columns], EVENT_TIME)
