@@ -12,33 +12,29 @@ committed run (a pushed filter on ``ingested_at``), folds them into the state
 and rebuilds the report from the state. Late events therefore correct any
 earlier month, including a user's first month and so other months' retention.
 
-Runs commit by writing a small progress record last; state folders carry the
-run number and a unique attempt id, so an interrupted attempt leaves an
-unreferenced folder and the next run starts again from the last commit. A run
-never rewrites another run's folders.
+The state is a versioned store cut by month: a run rewrites only the months its
+rows belong to and publishes all three tables at once, together with the
+arrival time up to which they count. An interrupted run publishes nothing, and
+the next one starts again from the last version.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch.functions.columns import month_start, time_literal
+from tablewatch.functions.columns import time_literal
 from tablewatch.operators import engagement as EN
-from tablewatch.sources import sinks
+from tablewatch.sources import sinks, versioned
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("run", T.LongType()),
-        T.StructField("bound", T.TimestampNTZType()),
-        T.StructField("state", T.StringType()),
-    ]
-)
+STATE = {
+    "user_months": "year_month date, user_id bigint, total_activities bigint",
+    "views": "year_month date, product_id bigint, user_id bigint",
+    "cohort_months": "user_id bigint, year_month date",
+}
 
 
 def engagement_report_job(spark: SparkSession, log: DataFrame, path: str, table: str) -> DataFrame:
@@ -60,27 +56,8 @@ def _delta_state(rows: DataFrame, ts_col: str, view_type: str) -> dict[str, Data
     }
 
 
-def _merge_state(name: str, old: DataFrame | None, new: DataFrame) -> DataFrame:
-    if old is None:
-        return new
-    both = old.unionByName(new)
-    if name == "user_months":
-        return both.groupBy("year_month", "user_id").agg(
-            F.sum("total_activities").cast("bigint").alias("total_activities")
-        )
-    return both.distinct()
-
-
-def _progress(spark: SparkSession, state_path: str):
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_path}/progress").collect()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # first run: nothing committed yet
-    if not rows:
-        return None
-    return max(rows, key=lambda r: r["run"])
+def _add_activities(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("year_month", "user_id").agg(F.sum("total_activities").cast("bigint").alias("total_activities"))
 
 
 def update_engagement_report(
@@ -97,64 +74,40 @@ def update_engagement_report(
     Returns the report rebuilt from the new state. A run that finds no new rows
     commits nothing and returns the report of the current state.
     """
-    last = _progress(spark, state_path)
-    lower = last["bound"] if last else None
+    last = versioned.newest(spark, state_path)
     arrivals = log
-    if lower is not None:
-        arrivals = arrivals.where(F.col(arrival_col) >= time_literal(lower))
+    if last is not None:
+        arrivals = arrivals.where(F.col(arrival_col) >= time_literal(last.note))
     if upto is not None:
         arrivals = arrivals.where(F.col(arrival_col) < time_literal(upto))
-    bound_row = arrivals.agg(F.max(arrival_col).alias("m")).first()
-    if bound_row["m"] is None:
-        if last is None:
-            empty = _delta_state(log.limit(0), ts_col, view_type)
-            return EN.assemble_report(empty["user_months"], empty["views"], empty["cohort_months"])
-        return report_from_state(spark, last["state"])
-    bound = upto if upto is not None else bound_row["m"] + _dt.timedelta(microseconds=1)
-    bound = bound if isinstance(bound, _dt.datetime) else _dt.datetime.fromisoformat(str(bound))
-    run = (last["run"] + 1) if last else 1
-    folder = fold_rows(spark, arrivals, state_path, run, bound, last, view_type, ts_col)
-    return report_from_state(spark, folder)
+    newest = arrivals.agg(F.max(arrival_col)).first()[0]
+    if newest is not None:
+        bound = upto if upto is not None else newest + _dt.timedelta(microseconds=1)
+        last = fold_rows(spark, arrivals, state_path, note=str(bound), view_type=view_type, ts_col=ts_col)
+    return report_from_state(spark, last)
 
 
 def fold_rows(
     spark: SparkSession,
     rows: DataFrame,
     state_path: str,
-    run: int,
-    bound=None,
-    last=None,
+    run: int | None = None,
+    note: str | None = None,
     view_type: str = EN.VIEW_TYPE,
     ts_col: str = "activity_timestamp",
-) -> str:
-    """Merge ``rows`` into the state committed by ``last`` and commit it as ``run``.
+) -> versioned.Version:
+    """Merge ``rows`` into the newest state and publish it as version ``run`` (by default the next)."""
+    month = F.date_format("year_month", "yyyy-MM")
+    combine = {"user_months": _add_activities}
+    changes = {
+        name: versioned.Change(new, month, combine.get(name, DataFrame.distinct))
+        for name, new in _delta_state(rows, ts_col, view_type).items()
+    }
+    return versioned.merge(spark, state_path, changes, run, note)
 
-    Returns the new state folder. ``last`` defaults to the latest committed run.
-    """
-    if last is None:
-        last = _progress(spark, state_path)
-    folder = f"{state_path}/run={run:08d}-{uuid.uuid4().hex[:8]}"
-    delta = _delta_state(rows, ts_col, view_type)
-    for name, new in delta.items():
-        old = spark.read.parquet(f"{last['state']}/{name}") if last else None
-        _merge_state(name, old, new).write.mode("errorifexists").parquet(f"{folder}/{name}")
-    record = spark.createDataFrame([(run, bound, folder)], PROGRESS_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{state_path}/progress/run={run:08d}")
-    return folder
-
-
-def committed_run(spark: SparkSession, state_path: str):
-    """The latest committed progress record (``run``, ``bound``, ``state``), or None."""
-    return _progress(spark, state_path)
-
-
-def report_from_state(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """The engagement report rebuilt from one committed state folder."""
-    user_months = spark.read.parquet(f"{folder}/user_months")
-    views = (
-        spark.read.parquet(f"{folder}/views")
-        .groupBy("year_month", "product_id")
-        .agg(F.count("user_id").alias("unique_views"))
-    )
-    cohort_months = spark.read.parquet(f"{folder}/cohort_months")
-    return EN.assemble_report(user_months, views, cohort_months, k)
+
+def report_from_state(spark: SparkSession, state: versioned.Version | None, k: int = 3) -> DataFrame:
+    """The engagement report rebuilt from one version of the state."""
+    table = {name: versioned.read(spark, state, name, T.StructType.fromDDL(ddl)) for name, ddl in STATE.items()}
+    views = table["views"].groupBy("year_month", "product_id").agg(F.count("user_id").alias("unique_views"))
+    return EN.assemble_report(table["user_months"], views, table["cohort_months"], k)

@@ -22,7 +22,9 @@ from tablewatch.operators import engagement as EN
 from tablewatch.operators import quality as QU
 from tablewatch.operators import sensors as SE
 from tablewatch.operators import violations as VI
+from tablewatch.plans.reading_jobs import current_readings, merge_readings
 from tablewatch.session import configure
+from tablewatch.sources import sinks
 from tablewatch.sources.files import read_named, scan_activity_log as _scan_log, scan_table as _scan_table
 
 AS_OF = _dt.date(2025, 1, 1)
@@ -116,7 +118,7 @@ def late_activity_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_activity(spark: SparkSession, base: str) -> DataFrame:
-    return ACT.quarantine_bad_activity(_log(spark, base))
+    return sinks.write_by_verdict(ACT.quarantine_bad_activity(_log(spark, base)), _out(spark, "judged-activity"))
 
 
 def activity_log_quality_suite(spark: SparkSession, base: str) -> DataFrame:
@@ -265,11 +267,11 @@ def late_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
-    return SE.quarantine_bad_readings(_readings(spark, base))
+    return sinks.write_by_verdict(SE.quarantine_bad_readings(_readings(spark, base)), _out(spark, "judged-readings"))
 
 
 def merge_reading_updates(spark: SparkSession, base: str) -> DataFrame:
-    return SE.latest_versions(_readings(spark, base))
+    return merge_readings(spark, _readings(spark, base), _out(spark, "current-readings"))
 
 
 # Configured rules -----------------------------------------------------------
@@ -331,8 +333,6 @@ def _out(spark: SparkSession, label: str) -> str:
 
 def daily_quality_run(spark: SparkSession, base: str) -> DataFrame:
     from tablewatch.plans import quality_jobs as QJ
-    from tablewatch.sources import sinks
-
     out = _out(spark, "daily-quality")
     QJ.daily_quality_run(
         _readings(spark, base), AS_OF, CONFIG, "DQ",
@@ -348,8 +348,6 @@ def quality_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_metrics(spark: SparkSession, base: str) -> DataFrame:
-    from tablewatch.sources import sinks
-
     path = f"{_out(spark, 'metrics')}/metrics"
     readings = _readings(spark, base)
     for as_of in (_dt.date(2024, 12, 25), AS_OF, _dt.date(2024, 12, 25)):
@@ -362,8 +360,6 @@ def sink_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
     from tablewatch.plans import quality_jobs as QJ
-    from tablewatch.sources import sinks
-
     path = f"{_out(spark, 'outbox')}/outbox"
     readings = _readings(spark, base)
     for as_of in (AS_OF, _dt.date(2024, 12, 25), _dt.date(2024, 12, 25)):
@@ -482,7 +478,7 @@ def stream_merge_readings(spark: SparkSession, base: str) -> DataFrame:
 
     out = _out(spark, "stream-merge")
     ST.run_to_end(ST.stream_merge_readings(_stream(spark, base, "sensor_readings"), f"{out}/current", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/current").select(*_schema("sensor_readings").fieldNames())
+    return current_readings(spark, f"{out}/current", _schema("sensor_readings"))
 
 
 def stream_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,22 @@ def write_outbox(alerts: DataFrame, path: str, run_date) -> None:
     write_run_partition(alerts, path, run_date)
 
 
+def write_by_verdict(judged: DataFrame, path: str) -> DataFrame:
+    """Write judged rows to two tables under ``path`` and return both together.
+
+    Rows with an empty array of ``reasons`` go to ``curated`` without that
+    column, the others to ``quarantine`` with it. Every row
+    lands in exactly one of them. Earlier contents are replaced.
+    """
+    spark, rejected = judged.sparkSession, F.size("reasons") > 0
+    curated, quarantine = f"{path.rstrip('/')}/curated", f"{path.rstrip('/')}/quarantine"
+    judged.where(~rejected).drop("reasons").write.mode("overwrite").parquet(curated)
+    judged.where(rejected).write.mode("overwrite").parquet(quarantine)
+    accepted = spark.read.schema(judged.drop("reasons").schema).parquet(curated)
+    none = F.array().cast(judged.schema["reasons"].dataType).alias("reasons")
+    return accepted.select("*", none).unionByName(spark.read.schema(judged.schema).parquet(quarantine))
+
+
 def publish_table(spark: SparkSession, df: DataFrame, path: str, table: str) -> str:
     """Write ``df`` as a new version under ``path`` and point catalog ``table`` at it.
 

@@ -40,6 +40,8 @@ from tablewatch.operators import sensors as SE
 from tablewatch.operators import violations as VI
 from tablewatch.operators.repeats import cleaned_columns
 from tablewatch.plans import engagement_jobs as EJ
+from tablewatch.plans.reading_jobs import merge_readings, range_bucket
+from tablewatch.sources import versioned
 
 BATCH_COL = "batch_id"
 
@@ -318,14 +320,11 @@ def stream_engagement_report(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = f"{out}/state"
-        last = EJ.committed_run(spark, state)
-        run = batch_id + 1
-        if last is None or last["run"] < run:
-            folder = EJ.fold_rows(spark, batch, state, run, None, last)
-        else:
-            folder = last["state"]
-        write_batch(EJ.report_from_state(spark, folder), f"{out}/report", batch_id)
+        state, run = f"{out}/state", batch_id + 1
+        last = versioned.newest(spark, state)
+        if last is None or last.number < run:
+            last = EJ.fold_rows(spark, batch, state, run)
+        write_batch(EJ.report_from_state(spark, last), f"{out}/report", batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
     return launch(writer, trigger)
@@ -340,11 +339,6 @@ def current_report(spark: SparkSession, out: str) -> DataFrame:
 
 # Change feed ------------------------------------------------------------------
 
-def range_bucket(width: int) -> Callable[[Column], Column]:
-    """Bucket of an increasing integer key: ``key div width``."""
-    return lambda c: F.floor(c / F.lit(int(width))).cast("bigint")
-
-
 def stream_merge_readings(
     stream: DataFrame,
     current: str,
@@ -354,38 +348,14 @@ def stream_merge_readings(
     bucket_of: Callable[[Column], Column] = range_bucket(10_000_000),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of the change feed into the table ``current``.
-
-    The table is partitioned by a bucket of the key. A batch is reduced to its
-    latest version per key, then only the buckets it touches are read, merged
-    with it (latest version wins, NULL version loses, so an older version
-    leaves the stored one) and replaced by dynamic partition overwrite. The
-    merged rows are checkpointed first, which cuts their lineage to the table
-    being replaced. Merging is idempotent, so a replayed batch changes nothing.
-    Keys that grow with time (as reading ids do) keep the touched buckets few.
+    """Apply :func:`merge_readings` to each micro-batch of the change feed.
+
+    Each batch is published as a whole or not at all, so a stop at any moment
+    loses nothing, and a replayed batch changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = SE.latest_versions(batch, key, version_col).withColumn("bucket", bucket_of(F.col(quote(key))))
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            stored = spark.read.parquet(current).where(F.col("bucket").isin(touched))
-            both = stored.unionByName(fresh)
-        except Exception as err:  # the first batch creates the table
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            both = fresh
-        merged = SE.latest_versions(both.select(*batch.columns), key, version_col)
-        merged = merged.withColumn("bucket", bucket_of(F.col(quote(key)))).checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(current)
-        )
+        merge_readings(batch.sparkSession, batch, current, key, version_col, bucket_of)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return launch(writer, trigger)

@@ -22,6 +22,7 @@ from tablewatch.operators import engagement as EN
 from tablewatch.operators import quality as QU
 from tablewatch.operators import sensors as SE
 from tablewatch.operators import violations as VI
+from tablewatch.plans.reading_jobs import current_readings
 from tablewatch.session import configure
 from tablewatch.sources.files import ACTIVITY_LOG_SCHEMA, SENSOR_READINGS_SCHEMA
 from tablewatch.streaming import streams as ST
@@ -199,7 +200,7 @@ def test_merge_stream_keeps_latest_version(spark, scratch):
         spark, scratch, SENSOR_READINGS_SCHEMA, _reading_parts(),
         lambda s, o, c: ST.stream_merge_readings(s, f"{o}/current", c, bucket_of=ST.range_bucket(500)),
     )
-    got = spark.read.parquet(f"{out}/current").drop("bucket")
+    got = current_readings(spark, f"{out}/current", rows.schema)
     _same(got, SE.latest_versions(rows))
     recal = got.where(F.col("row_id") == 1001).first()
     assert recal["status"] == "recalibrated"
