@@ -3,17 +3,18 @@
 A rule names a table, a column and a check kind with its parameters. Rules
 are configuration, a handful of rows, so a run reads them once and turns every
 usable rule into aggregate expressions over the slice: all counts and moments
-come from one pass, the z-score counts from a second pass that reads the
-moments as a scalar subquery, and repeated rows and empty time buckets from
-their own aggregations, likewise read as scalars. Broken rules report
+come from one pass and all z-score counts from a second one, however many
+rules there are. Repeated rows and empty time buckets have their own
+aggregations, read as scalars. Broken rules report
 ``error`` instead of stopping the run.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,7 @@ from tablewatch.functions.columns import as_date, clean, infinite, is_float, is_
 from tablewatch.operators.quality import duplicate_counts, z_value
 from tablewatch.operators.violations import missing_intervals
 
+RESULT = "rule_id bigint, check_kind string, column_name string, status string, violations bigint"
 KINDS = ("not_null", "range", "zscore", "duplicates", "gaps")
 
 
@@ -86,82 +88,79 @@ def _usable(rule, df: DataFrame) -> bool:
     return True
 
 
+def _aggregates(rule, sl: DataFrame) -> tuple[list[Column], list[Column]]:
+    """What a rule adds to the first pass over the slice, and to the second.
+
+    ``v<id>`` counts violations and ``i<id>`` infinite values. The second pass
+    sees the results of the first as the struct ``_s``.
+    """
+    rid, kind = rule["rule_id"], rule["check_kind"]
+    if kind not in ("not_null", "range", "zscore"):
+        return [], []
+    c, dtype = F.col(quote(rule["column_name"])), sl.schema[rule["column_name"]].dataType
+    x = clean(c, dtype).cast("double") if is_numeric(dtype) else None
+    if kind == "not_null":
+        return [F.count_if(missing(c, dtype)).alias(f"v{rid}")], []
+    if kind == "range":
+        outside = (x < F.lit(rule["lower_limit"])) | (x > F.lit(rule["upper_limit"]))
+        return [F.count_if(outside).alias(f"v{rid}")], []
+    endless = F.count_if(infinite(c) if is_float(dtype) else F.lit(False))
+    score = F.abs(z_value(x, F.col(f"_s.m{rid}"), F.col(f"_s.s{rid}")))
+    moments = [F.avg(x).alias(f"m{rid}"), F.stddev_pop(x).alias(f"s{rid}"), endless.alias(f"i{rid}")]
+    return moments, [F.count_if(score > F.lit(rule["z_threshold"])).alias(f"v{rid}")]
+
+
+def _measured(sl: DataFrame, usable: Sequence) -> DataFrame:
+    """One row with the aggregates of all rules: two scans of the slice, or one without z-score rules."""
+    both = [_aggregates(rule, sl) for rule in usable]
+    first, second = ([c for found in both for c in found[n]] for n in (0, 1))
+    if not first:
+        return sl.sparkSession.range(1)
+    if not second:
+        return sl.agg(*first)
+    # The second pass hands the results of the first on, so that nothing is computed again for them.
+    stats = sl.agg(F.struct(*first).alias("s")).scalar()
+    return sl.withColumn("_s", stats).agg(F.first("_s").alias("_s"), *second).select("_s.*", "*")
+
+
 def rule_driven_suite(
     spark: SparkSession, rules: DataFrame, sl: DataFrame, table_name: str, as_of, lookback_days: int = 7
 ) -> DataFrame:
-    """One result per enabled rule of ``table_name``: status and violations over the slice."""
+    """One result per enabled rule of ``table_name``: status and violations over the slice.
+
+    Rules that can't run as configured report ``error``, and so do z-score
+    rules on a column with infinite values.
+    """
     chosen = rules.where(F.col("enabled") & (F.col("table_name") == F.lit(table_name))).orderBy("rule_id").collect()
-    types = {f.name: f.dataType for f in sl.schema.fields}
-    first_pass, moments, second_pass, scalars = [], [], [], {}
-    status_of = {}
-    for rule in chosen:
-        rid, kind, col = rule["rule_id"], rule["check_kind"], rule["column_name"]
-        if not _usable(rule, sl):
-            status_of[rid] = "error"
-            continue
-        c = F.col(quote(col)) if col else None
-        if kind == "not_null":
-            first_pass.append(F.count_if(missing(c, types[col])).alias(f"v{rid}"))
-        elif kind == "range":
-            x = clean(c, types[col]).cast("double")
-            out = x.isNotNull() & ((x < F.lit(rule["lower_limit"])) | (x > F.lit(rule["upper_limit"])))
-            first_pass.append(F.count_if(out).alias(f"v{rid}"))
-        elif kind == "zscore":
-            x = clean(c, types[col]).cast("double")
-            moments += [F.avg(x).alias(f"m{rid}"), F.stddev_pop(x).alias(f"s{rid}")]
-            inf = infinite(c) if is_float(types[col]) else F.lit(False)
-            first_pass.append(F.count_if(inf).alias(f"i{rid}"))
-            second_pass.append((rid, x, rule["z_threshold"]))
-        elif kind == "duplicates":
-            scalars[rid] = duplicate_counts(sl).scalar()
-        elif kind == "gaps":
-            end = _dt.datetime.combine(as_date(as_of), _dt.time())
-            start = end - _dt.timedelta(days=lookback_days)
-            gaps = missing_intervals(spark, sl, col, start, end, _dt.timedelta(seconds=int(rule["cadence_seconds"])))
-            scalars[rid] = gaps.agg(F.count(F.lit(1))).scalar()
-    values = {}
-    if first_pass or moments:
-        stats = sl.agg(F.struct(*(first_pass + moments)).alias("s")).scalar()
-        with_stats = sl.withColumn("_s", stats)
-        for rid, x, thr in second_pass:
-            z = z_value(x, F.col(f"_s.m{rid}"), F.col(f"_s.s{rid}"))
-            scalars[rid] = with_stats.agg(F.count_if(F.abs(z) > F.lit(thr))).scalar()
-        stats_row = sl.sparkSession.range(1).select(stats.alias("s"))
-        for rid in [r["rule_id"] for r in chosen]:
-            if rid in status_of:
-                continue
-            if any(rid == s[0] for s in second_pass):
-                values[rid] = (F.col(f"s.i{rid}"), None)
-            elif rid not in scalars:
-                values[rid] = (None, F.col(f"s.v{rid}"))
-    else:
-        stats_row = sl.sparkSession.range(1).select(F.lit(None).alias("s"))
-    out_rows = []
-    for rule in chosen:
-        rid = rule["rule_id"]
-        if status_of.get(rid) == "error":
-            v = F.lit(None).cast("bigint")
-            st = F.lit("error")
-        else:
-            if rid in values and values[rid][1] is not None:
-                v = values[rid][1].cast("bigint")
-            else:
-                v = scalars[rid].cast("bigint")
-            st = F.when(v > 0, F.lit("failed")).otherwise(F.lit("passed"))
-            if rid in values and values[rid][0] is not None:
-                st = F.when(values[rid][0] > 0, F.lit("error")).otherwise(st)
-                v = F.when(values[rid][0] > 0, F.lit(None).cast("bigint")).otherwise(v)
-        out_rows.append(
-            F.struct(
-                F.lit(rid).cast("bigint").alias("rule_id"),
-                F.lit(rule["check_kind"]).alias("check_kind"),
-                F.lit(rule["column_name"]).cast("string").alias("column_name"),
-                st.alias("status"),
-                v.alias("violations"),
-            )
-        )
-    if not out_rows:
-        return sl.sparkSession.createDataFrame(
-            [], "rule_id bigint, check_kind string, column_name string, status string, violations bigint"
+    usable = [rule for rule in chosen if _usable(rule, sl)]
+    measured = _measured(sl, usable)
+    end = _dt.datetime.combine(as_date(as_of), _dt.time())
+
+    def violations(rule) -> Column:
+        if rule["check_kind"] == "duplicates":
+            return duplicate_counts(sl).scalar()
+        if rule["check_kind"] == "gaps":
+            step = _dt.timedelta(seconds=int(rule["cadence_seconds"]))
+            gaps = missing_intervals(spark, sl, rule["column_name"], end - _dt.timedelta(days=lookback_days), end, step)
+            return gaps.agg(F.count(F.lit(1))).scalar()
+        return F.col(f"v{rule['rule_id']}")
+
+    def result(rule) -> Column:
+        found, status = F.lit(None), F.lit("error")
+        if rule in usable:
+            found = F.coalesce(violations(rule), F.lit(0))  # no row at all violates nothing
+            status = F.when(found > 0, "failed").otherwise("passed")
+            if rule["check_kind"] == "zscore":
+                endless = F.coalesce(F.col(f"i{rule['rule_id']}") > 0, F.lit(False))
+                found, status = F.when(~endless, found), F.when(endless, "error").otherwise(status)
+        return F.struct(
+            F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"),
+            F.lit(rule["check_kind"]).alias("check_kind"),
+            F.lit(rule["column_name"]).cast("string").alias("column_name"),
+            status.alias("status"),
+            found.cast("bigint").alias("violations"),
         )
-    return stats_row.select(F.inline(F.array(*out_rows)))
+
+    if not chosen:
+        return spark.createDataFrame([], RESULT)
+    return measured.select(F.inline(F.array(*map(result, chosen))))
