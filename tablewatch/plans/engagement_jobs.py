@@ -24,7 +24,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewatch.functions.columns import time_literal
 from tablewatch.operators import engagement as EN
@@ -108,6 +107,6 @@ def fold_rows(
 
 def report_from_state(spark: SparkSession, state: versioned.Version | None, k: int = 3) -> DataFrame:
     """The engagement report rebuilt from one version of the state."""
-    table = {name: versioned.read(spark, state, name, T.StructType.fromDDL(ddl)) for name, ddl in STATE.items()}
+    table = {name: versioned.read(spark, state, name, ddl) for name, ddl in STATE.items()}
     views = table["views"].groupBy("year_month", "product_id").agg(F.count("user_id").alias("unique_views"))
     return EN.assemble_report(table["user_months"], views, table["cohort_months"], k)

@@ -17,20 +17,23 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.functions.columns import as_date, clean, field_type, infinite, is_float, quote
+from tablewatch.functions.columns import as_date, clean, field_type, infinite, is_float, quote, time_literal
 from tablewatch.operators import alerts as AL
 from tablewatch.operators import quality as QU
 from tablewatch.session import scratch_path
-from tablewatch.sources import sinks
+from tablewatch.sources import sinks, versioned
 
 # Day records of at most this many days are sent to the tasks that hold the rows.
 MAX_DAYS_SENT = 20_000
 WINDOW_ROWS = "run_date date, window_rows bigint"
+DAYS = "_day date, n bigint, nulls bigint, mn double, mx double, outside bigint, infs bigint, xn bigint, xmean double, xm2 double, dups bigint"
+VALUES = "_day date, _x double, _n bigint"
 
 
 def daily_quality_run(
@@ -116,8 +119,26 @@ def history_statistics(
         lo = _dt.datetime.combine(dates[0] - _dt.timedelta(days=k), _dt.time())
         hi = _dt.datetime.combine(dates[-1], _dt.time())
         sl = QU.window_rows(sl, cfg.ts_col, lo, hi)
+    near = run_dates is not None and (hi - lo).days <= MAX_DAYS_SENT
     sl = sl.withColumn("_day", F.to_date(ts))
-    days = _day_statistics(sl, cfg, "_day")
+    values = sl.select("_day", _value(sl, cfg).alias("_x"), F.lit(1).alias("_n"))
+    return window_statistics(_day_statistics(sl, cfg, "_day"), values, cfg, dates if run_dates is not None else None, near)
+
+
+def _value(df: DataFrame, cfg: QU.QualityConfig) -> Column:
+    return clean(F.col(quote(cfg.zscore_col)), field_type(df, cfg.zscore_col)).cast("double")
+
+
+def window_statistics(
+    days: DataFrame, values: DataFrame, cfg: QU.QualityConfig, run_dates: Sequence[_dt.date] | None = None, near: bool = False
+) -> DataFrame:
+    """Statistics of every window of days, one row per ``run_date``.
+
+    ``days`` has the mergeable statistics of each ``_day``; ``values`` has its
+    z-score values ``_x``, each with the number ``_n`` of its rows. ``near``
+    tells that few enough days are asked for to send their moments to the rows.
+    """
+    k = cfg.lookback_days
     # Each day feeds the runs of the next k midnights; day tables are small.
     spread = days.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_k")).withColumn(
         "run_date", F.date_add("_day", F.col("_k"))
@@ -148,7 +169,7 @@ def history_statistics(
         ),
     ).drop("_parts")
     if run_dates is not None:
-        windows = windows.where(F.col("run_date").isin(*dates))
+        windows = windows.where(F.col("run_date").isin(*run_dates))
     # Outliers: compare each row with the k windows it belongs to.
     bounds = windows.select("run_date", "mean", "stddev")
     per_day = (
@@ -157,17 +178,16 @@ def history_statistics(
         .groupBy("_day")
         .agg(F.sort_array(F.collect_list(F.struct("_k", "mean", "stddev"))).alias("_w"))
     )
-    if run_dates is not None and (hi - lo).days <= MAX_DAYS_SENT:
+    if near:
         per_day = F.broadcast(per_day)  # a few hundred bytes a day; the rows stay where they are
-    x = clean(F.col(quote(cfg.zscore_col)), field_type(df, cfg.zscore_col)).cast("double")
     hits = F.transform(
         "_w",
         lambda w: F.when(
-            F.coalesce(F.abs(QU.z_value(x, w["mean"], w["stddev"])) > F.lit(cfg.z_threshold), F.lit(False)),
-            F.lit(1),
+            F.coalesce(F.abs(QU.z_value(F.col("_x"), w["mean"], w["stddev"])) > F.lit(cfg.z_threshold), F.lit(False)),
+            F.col("_n"),
         ).otherwise(F.lit(0)),
     )
-    scored = sl.join(per_day, "_day").select("_day", "_w", hits.alias("_hits"))
+    scored = values.join(per_day, "_day").select("_day", "_w", hits.alias("_hits"))
     outl = (
         scored.groupBy("_day")
         .agg(*[F.sum(F.col("_hits")[i]).alias(f"h{i}") for i in range(k)], F.first("_w").alias("_w"))
@@ -256,14 +276,21 @@ def backfill_history(
     replaced. With ``resume`` the dates are skipped whose window holds as many
     rows as when they were stored, so a restart after a stop completes the
     missing dates, and a run over a grown table also renews those whose window
-    has grown. The row counts lie in the folder ``_window_rows`` under
-    ``path``, which readers of the history pass over.
+    has grown. Rows within ``lookback_days`` of the last date of the calendar
+    belong to no run.
+
+    The statistics of every day are kept as well. A run over a grown table
+    counts the rows of each day, reads only days whose count has changed and
+    merges windows from the stored days. These and the row counts lie in the
+    folders ``_days`` and ``_window_rows`` under ``path``, which readers of the
+    history pass over.
     """
     ts = F.col(quote(cfg.ts_col))
-    # One row per day of data.
-    per_day = df.where(ts.isNotNull()).groupBy(F.to_date(ts).alias("day")).count().collect()
+    last_day = _dt.date.max - _dt.timedelta(days=cfg.lookback_days)
+    dated = df.where(ts.isNotNull() & (ts < time_literal(last_day, field_type(df, cfg.ts_col))))
+    per_day = dict(tuple(r) for r in dated.groupBy(F.to_date(ts)).count().collect())  # one row per day of data
     rows: dict[_dt.date, int] = {}
-    for day, n in per_day:
+    for day, n in per_day.items():
         for k in range(1, cfg.lookback_days + 1):
             run_date = day + _dt.timedelta(days=k)
             rows[run_date] = rows.get(run_date, 0) + n
@@ -275,12 +302,52 @@ def backfill_history(
     if resume and start is None and end is None:
         wanted = [d for d in wanted if known.get(d) != rows[d]]
     if wanted:
-        sinks.write_by_run_date(quality_history(df, cfg, wanted), path)
+        due = set(wanted)
+        needed = {d: n for d, n in per_day.items() if any(d + _dt.timedelta(days=k) in due for k in range(1, cfg.lookback_days + 1))}
+        days, values = _kept_days(spark, dated, f"{path}/_days", needed, cfg)
+        statistics = window_statistics(days, values, cfg, wanted, near=len(needed) <= MAX_DAYS_SENT)
+        sinks.write_by_run_date(QU.result_rows(statistics, cfg, by=("run_date",)), path)
         counts = spark.createDataFrame([(d, rows[d]) for d in wanted], WINDOW_ROWS)
         counts.coalesce(1).write.mode("append").parquet(f"{path}/_window_rows")
     return sinks.read_by_run_date(spark, path)
 
 
+def _kept_days(
+    spark: SparkSession, df: DataFrame, path: str, needed: dict[_dt.date, int], cfg: QU.QualityConfig
+) -> tuple[DataFrame, DataFrame]:
+    """Statistics and values of the ``needed`` days, of which only those with another row count are read anew."""
+    month = F.date_format("_day", "yyyy-MM")
+    months = {f"{d:%Y-%m}" for d in needed}
+    stored = versioned.newest(spark, path)
+    counts = {r["_day"]: r["n"] for r in versioned.read(spark, stored, "days", DAYS, months).select("_day", "n").collect()}
+    changed = [d for d, n in sorted(needed.items()) if counts.get(d) != n]
+    if changed:
+        ts, dtype = F.col(quote(cfg.ts_col)), field_type(df, cfg.ts_col)
+        day_after = lambda d: time_literal(d + _dt.timedelta(days=1), dtype)
+        spans = [(ts >= time_literal(a, dtype)) & (ts < day_after(b)) for a, b in _runs_of_days(changed)]
+        fresh = df.where(reduce(Column.__or__, spans)).withColumn("_day", F.to_date(ts))
+        others = ~F.col("_day").isin(*changed)
+        days = _day_statistics(fresh, cfg, "_day")
+        values = fresh.select("_day", _value(fresh, cfg).alias("_x")).where("_x is not null").groupBy("_day", "_x").agg(F.count(F.lit(1)).alias("_n"))
+        touched = frozenset(f"{d:%Y-%m}" for d in changed)
+        changes = {name: versioned.Change(rows, month, keep=others, parts=touched) for name, rows in (("days", days), ("values", values))}
+        stored = versioned.merge(spark, path, changes)
+    return tuple(
+        versioned.read(spark, stored, name, schema, months).where(F.col("_day").isin(*needed)) for name, schema in (("days", DAYS), ("values", VALUES))
+    )
+
+
+def _runs_of_days(days: Sequence[_dt.date]) -> list[tuple[_dt.date, _dt.date]]:
+    """First and last day of each unbroken run in ascending ``days``."""
+    runs: list[tuple[_dt.date, _dt.date]] = []
+    for day in days:
+        if runs and day - runs[-1][1] == _dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
+
+
 def _stored_window_rows(spark: SparkSession, path: str) -> dict[_dt.date, int]:
     """Rows in the window of each stored run date when it was last computed (windows only grow)."""
     try:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch.functions.columns import quote
 from tablewatch.session import scratch_path
 
 PART = "table_part"
@@ -34,12 +33,16 @@ class Change:
 
     ``combine`` takes stored and new rows together and returns what the table
     shall hold; it must give the same result when rows come twice, unless the
-    caller checks the version's number before it merges again.
+    caller checks the version's number before it merges again. Stored rows that
+    ``keep`` doesn't hold for are dropped. A caller that knows the ``parts`` of
+    its rows saves a pass over them.
     """
 
     rows: DataFrame
     part: Column
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    keep: Column = dataclasses.field(default_factory=lambda: F.lit(True))
+    parts: frozenset[str] | None = None
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,9 +56,8 @@ class Version:
 
 def newest(spark: SparkSession, path: str) -> Version | None:
     """The latest published version of the store at ``path``; None before the first."""
-    schema = T.StructType.fromDDL(f"{ENTRIES}, version long")
     try:
-        entries = spark.read.schema(schema).option("basePath", f"{path}/versions").parquet(f"{path}/versions/version=*")
+        entries = spark.read.schema(f"{ENTRIES}, version long").option("basePath", f"{path}/versions").parquet(f"{path}/versions/version=*")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -67,7 +69,7 @@ def newest(spark: SparkSession, path: str) -> Version | None:
     return Version(last, rows[0]["note"], {(r["name"], r["part"]): r["folder"] for r in rows if r["folder"]})
 
 
-def read(spark: SparkSession, version: Version | None, name: str, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
+def read(spark: SparkSession, version: Version | None, name: str, schema: T.StructType | str, parts: Iterable[str] | None = None) -> DataFrame:
     """The rows of table ``name`` in a version, or those of the given ``parts`` only."""
     wanted = None if parts is None else set(parts)
     folders = [f for (n, p), f in (version.folders if version else {}).items() if n == name and (wanted is None or p in wanted)]
@@ -85,17 +87,18 @@ def merge(spark: SparkSession, path: str, changes: dict[str, Change], number: in
     folders = dict(last.folders) if last else {}
     attempt = f"{path}/data/{number:08d}-{uuid.uuid4().hex[:8]}"
     for name, change in changes.items():
-        staged = scratch_path(spark, "new-rows")
-        change.rows.write.parquet(staged)
-        new = spark.read.schema(change.rows.schema).parquet(staged)
-        part = F.coalesce(change.part.cast("string"), F.lit(NO_PART))
-        touched = [r[0] for r in new.select(part).distinct().collect()]  # at most one row per part
+        part, new, touched = F.coalesce(change.part.cast("string"), F.lit(NO_PART)), change.rows, change.parts
+        if touched is None:
+            staged = scratch_path(spark, "new-rows")
+            new.write.parquet(staged)
+            new = spark.read.schema(new.schema).parquet(staged)
+            touched = [r[0] for r in new.select(part).distinct().collect()]  # at most one row per part
         if not touched:
             continue
-        stored = read(spark, last, name, new.schema, touched)
+        stored = read(spark, last, name, new.schema, touched).where(change.keep)
         merged = change.combine(stored.unionByName(new)).withColumn(PART, part)
-        # Dealt by range, a large part spreads over several tasks and a small one stays in one file.
-        merged.repartitionByRange(PART, *map(quote, new.columns[:2])).write.partitionBy(PART).parquet(f"{attempt}/{name}")
+        # Small parts are gathered in one file each, large ones are split over several tasks.
+        merged.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{attempt}/{name}")
         folders |= {(name, p): f"{attempt}/{name}/{PART}={p}" for p in touched}
     entries = [(n, p, folder, note) for (n, p), folder in folders.items()] or [(None, None, None, note)]
     spark.createDataFrame(entries, ENTRIES).coalesce(1).write.mode("append").parquet(f"{path}/versions/version={number}")

@@ -7,9 +7,9 @@ from helpers import bag
 from pyspark.sql import functions as F
 
 from tablewatch.operators import engagement as EN
-from tablewatch.plans import engagement_jobs, reading_jobs
+from tablewatch.plans import engagement_jobs, quality_jobs, reading_jobs
 from tablewatch.sources import sinks, versioned
-from tablewatch.sources.files import ACTIVITY_LOG_SCHEMA
+from tablewatch.sources.files import ACTIVITY_LOG_SCHEMA, SENSOR_READINGS_SCHEMA
 
 SCHEMA = "row_id long, updated_at timestamp_ntz, status string"
 
@@ -78,3 +78,18 @@ def test_engagement_state_rewrites_only_the_months_of_new_rows(spark, scratch, z
         assert bag(report.collect()) == bag(EN.engagement_report(log(whole)).collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_backfill_reads_only_changed_days_and_skips_the_end_of_the_calendar(spark, scratch):
+    reading = lambda n, day, value: (n, "s", None, day, 20.0, None, value, None, None, "ok", None, None)
+    rows = [reading(n, dt.datetime(2024, 1, 1) + dt.timedelta(days=n % 20, hours=n % 24), float(n % 7)) for n in range(400)]
+    table = lambda some: spark.createDataFrame(some, SENSOR_READINGS_SCHEMA)
+    quality_jobs.backfill_history(spark, table([*rows, reading(900, dt.datetime(9999, 12, 31), 1.0)]), scratch)
+    folders = versioned.newest(spark, f"{scratch}/_days").folders
+    # Stored days are not read again: another value on a day with the same row count goes unseen, one more row doesn't.
+    grown = [*rows, reading(901, dt.datetime(2024, 1, 3), 500.0), reading(902, dt.datetime(2024, 2, 3), 1.0)]
+    seen = [reading(0, rows[0][3], 1e6), *grown[1:]]
+    history = quality_jobs.backfill_history(spark, table(seen), scratch)
+    wanted = quality_jobs.quality_history(table(grown))
+    assert bag(history.select(*wanted.columns).collect()) == bag(wanted.collect())
+    assert {part for (_, part), f in versioned.newest(spark, f"{scratch}/_days").folders.items() if folders.get(("days", part)) != f} >= {"2024-02"}
