@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from tablewatch.llm.vectors import usable_vector
 
 ROW_TILE = 4096
 QUERY_TILE = 512
-FOUND = "query_id long, vec_id long, score double"
+FOUND = "query_id long, key long, vec_id long, score double"
 
 
 def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -65,30 +66,47 @@ def visited_cells(near: np.ndarray, far: np.ndarray, sizes: np.ndarray, wanted:
 
 
 def _nearest(k: int):
-    """Per tile of queries and tile of rows, each query's ``k`` nearest rows in its cells."""
+    """Per tile of queries and tile of rows, each query's ``k`` nearest rows in the cells it visits."""
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for queries, rows in zip(batch.queries, batch.rows, strict=True):
-                ids = np.array([r["vec_id"] for r in rows])
-                x = np.array([r["vector"] for r in rows], dtype=np.float64)
                 code = np.array([r["code"] for r in rows], dtype=np.int64)
+                by_cell = np.argsort(code, kind="stable")
+                ids = np.array([r["vec_id"] for r in rows])[by_cell]
+                x = np.array([r["vector"] for r in rows], dtype=np.float64)[by_cell]
                 q = np.array([r["vector"] for r in queries], dtype=np.float64)
-                rough = _squares(q, x)
-                found = []
-                for n, query in enumerate(queries):
-                    open_ = np.flatnonzero((query["cells"] >> code & 1 == 1) & (ids != query["vec_id"]))
-                    if len(open_) > k:  # leave room for rounding, so that ties are settled on exact distances
-                        close = rough[n, open_]
-                        open_ = open_[close <= np.partition(close, k - 1)[k - 1] + 1e-9 * (1 + abs(close).max())]
-                    score = np.sqrt(((x[open_] - q[n]) ** 2).sum(axis=1))
-                    best = np.lexsort((ids[open_], score))[:k]
-                    found.append(pd.DataFrame({"query_id": query["vec_id"], "vec_id": ids[open_[best]], "score": score[best]}))
-                yield pd.concat(found)
+                cells, asked = np.array([r["cells"] for r in queries]), np.array([r["vec_id"] for r in queries])
+                edges = np.flatnonzero(np.diff(code[by_cell], prepend=-1, append=-1))
+                close = [_close_pairs(q, x[a:b], np.flatnonzero(cells >> code[by_cell[a]] & 1), k) + [[0], [a]] for a, b in pairwise(edges)]
+                i, j = np.concatenate(close, axis=1)
+                score = np.sqrt(((x[j] - q[i]) ** 2).sum(axis=1))
+                order = np.lexsort((ids[j], ids[j] != asked[i], score, i))  # the query's own row comes first
+                i, j, score = i[order], j[order], score[order]
+                starts = np.flatnonzero(np.diff(i, prepend=-1))
+                own = starts[(score[starts] == 0) & (ids[j[starts]] == asked[i[starts]])]
+                i, j, score = np.delete(i, own), np.delete(j, own), np.delete(score, own)
+                order = np.lexsort((ids[j], score, i))
+                i, j, score = i[order], j[order], score[order]
+                best = np.arange(len(i)) - np.searchsorted(i, i) < k
+                i, j = i[best], j[best]
+                key = np.array([r["key"] for r in queries])
+                yield pd.DataFrame({"query_id": asked[i], "key": key[i], "vec_id": ids[j], "score": score[best]})
 
     return of
 
 
+def _close_pairs(q: np.ndarray, x: np.ndarray, who: np.ndarray, k: int) -> np.ndarray:
+    """Queries out of ``who`` and rows, as two rows of indexes: at least the ``k`` nearest and the query's own."""
+    rough = _squares(q[who], x)
+    if len(x) > k + 1 and len(who):  # leave room for rounding, so that ties are settled on exact distances
+        limit = np.partition(rough, k, axis=1)[:, k] + 1e-9 * (1 + abs(rough).max(axis=1))
+        i, j = np.nonzero(rough <= limit[:, None])
+    else:
+        i, j = np.indices(rough.shape).reshape(2, -1)
+    return np.stack((who[i], j))
+
+
 def _found_in_cells(rows: DataFrame, asked: DataFrame, length: int, total: int, k: int, share: float, codes: int, sample_rows: int) -> DataFrame:
     """Candidates for each of ``asked`` among the ``total`` rows, the nearest ``k`` of every tile; all vectors have ``length``."""
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()], dtype=np.float64)
@@ -116,10 +134,10 @@ def _found_in_cells(rows: DataFrame, asked: DataFrame, length: int, total: int,
     row_tiles = indexed.groupBy("part", F.pmod(F.xxhash64("vec_id"), tiles).alias("tile")).agg(
         F.collect_list(F.struct("vec_id", "vector", "code")).alias("rows")
     )
-    visiting = asked.select("vec_id", "vector", F.explode(visits("vector")).alias("to")).select("vec_id", "vector", "to.part", "to.cells")
+    visiting = asked.select("*", F.explode(visits("vector")).alias("to")).select("vec_id", "key", "vector", "to.part", "to.cells")
     query_tiles = max(1, -(-asked.count() // QUERY_TILE))
     asked_tiles = visiting.groupBy("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_tiles)).alias("group")).agg(
-        F.collect_list(F.struct("vec_id", "vector", "cells")).alias("queries")
+        F.collect_list(F.struct("vec_id", "key", "vector", "cells")).alias("queries")
     )
     pairs = asked_tiles.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), (tiles - 1).cast("long")))).join(row_tiles, ["part", "tile"])
     return pairs.select("queries", "rows").mapInPandas(_nearest(k), FOUND)
@@ -132,11 +150,12 @@ def nearest_neighbours(
 
     Both tables have ``vec_id, embedding``; other columns are ignored. Returns
     ``query_id, rank, vec_id, score``, nearest first and ties to the smaller
-    vec_id. A row is no neighbour of a query with its own vec_id. Vectors that
-    are null, zero or hold null or non-finite components take no part, nor do
-    rows without a vec_id. The neighbours of a query have its length. Repeated
-    rows of ``vectors`` are separate neighbours; an empty table gives an empty
-    result.
+    vec_id. A query's own row, of equal vec_id and vector, is none of its
+    neighbours. Vectors that are null, zero or hold null or non-finite
+    components take no part, nor do rows without a vec_id. The neighbours of a
+    query have its length. Repeated rows of ``vectors`` are separate
+    neighbours, so a query that is stored twice finds its copy; repeated rows of
+    ``queries`` are searched once. An empty table gives an empty result.
 
     ``share`` is the part of all rows of its length whose cells a query visits:
     vectors without cluster structure need a large one, clustered embeddings a
@@ -145,12 +164,12 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     usable = lambda df: df.where(usable_vector(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").alias("vector"))
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).distinct().withColumn("key", F.xxhash64("vector"))
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy("n").collect()  # one row per length
     if not lengths:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     of_length = lambda df, n: df.where(F.size("vector") == n)
     found = reduce(DataFrame.union, (_found_in_cells(of_length(rows, n), of_length(asked, n), n, total, k, share, codes, sample_rows) for n, total in lengths))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    order = Window.partitionBy("query_id", "key").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
