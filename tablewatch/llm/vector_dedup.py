@@ -73,7 +73,9 @@ def _links(threshold: float):
                     join_labels(label, i, j)
                 some = np.flatnonzero(links)
                 if len(some):
-                    yield pd.DataFrame({"vec_id": ids[some], "links": links[some], "peer": ids[label[some]]})
+                    keys = np.array([row["key"] for tile in tiles for row in tile])[some]
+                    once = some[np.unique(np.stack((ids[some], keys)), axis=1, return_index=True)[1]]  # copies have equal links
+                    yield pd.DataFrame({"vec_id": ids[once], "key": keys[np.searchsorted(some, once)], "links": links[once], "peer": ids[label[once]]})
 
     return of
 
@@ -87,13 +89,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_row
     ``kept`` (whether the row is that one). Vectors that are null, zero, of
     another length or that hold null or non-finite components link with
     nothing, nor do rows whose label or vec_id is null; a null vec_id is its
-    own component and is not kept. Rows that repeat a vec_id count as separate
-    vectors in ``n_links`` and get the same result.
+    own component and is not kept. Repeated rows count as separate vectors in
+    ``n_links``, linked with each other. An empty table gives an empty result.
     """
     usable = vectors.where(usable_vector(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    key = F.xxhash64("label", "embedding").alias("key")
     items = usable.select(
         F.struct("label", F.size("embedding").alias("length")).alias("band"),
-        F.struct("vec_id", F.col("embedding").alias("vector")).alias("item"),
+        F.struct("vec_id", key, F.col("embedding").alias("vector")).alias("item"),
         F.xxhash64("vec_id").alias("deal"),
     )
     tiles_of = items.groupBy("band").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
@@ -102,12 +105,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_row
         .groupBy("band", F.pmod("deal", "tiles").cast("int").alias("tile"), F.lit(0).alias("first"), (F.col("tiles") - 1).cast("int").alias("last"))
         .agg(F.collect_list("item").alias("content"))
     )
-    links = staged(tile_pairs(tiles).mapInPandas(_links(threshold), "vec_id long, links long, peer long"), "vector-links")
+    links = staged(tile_pairs(tiles).mapInPandas(_links(threshold), "vec_id long, key long, links long, peer long"), "vector-links")
     roots = connected_components(links.select(F.col("vec_id").alias("a"), F.col("peer").alias("b")))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    counts = links.groupBy("vec_id", "key").agg(F.sum("links").alias("n_links"))
     linked = counts.join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     component = F.coalesce("root", "vec_id")
-    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
+    return vectors.select("vec_id", key).join(linked, ["vec_id", "key"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         component.alias("component_id"),
