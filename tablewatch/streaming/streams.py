@@ -441,24 +441,53 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _window_aggregates(cfg: QU.QualityConfig) -> list[Column]:
+def _windows(rows: DataFrame, cfg: QU.QualityConfig) -> DataFrame:
+    """The day statistics of each sliding window, from rows with an event time.
+
+    Rows are reduced to days first, and only the few day records are copied
+    into the windows that hold them.
+    """
+
     def no_nan(c: str) -> Column:
         return F.nanvl(F.col(quote(c)), F.lit(None).cast("double"))
 
-    return [
+    x = no_nan(cfg.zscore_col)
+    days = rows.groupBy(F.window(F.col(EVENT_TIME), "1 day")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col(quote(cfg.null_col)).isNull()).alias("null_count"),
         F.min(no_nan(cfg.range_col)).alias("min_value"),
         F.max(no_nan(cfg.range_col)).alias("max_value"),
-        F.avg(no_nan(cfg.zscore_col)).alias("mean"),
-        F.stddev_pop(no_nan(cfg.zscore_col)).alias("stddev"),
-        F.min(no_nan(cfg.zscore_col)).alias("_zmin"),
-        F.max(no_nan(cfg.zscore_col)).alias("_zmax"),
-    ]
+        F.count(x).alias("n"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count(x)).alias("m2"),
+        F.min(x).alias("zmin"), F.max(x).alias("zmax"),
+    )
+    day = F.struct(*[c for c in days.columns if c != "window"]).alias("day")
+    timed = days.select(F.window_time("window").alias("day_time"), day)
+    return timed.groupBy(F.window("day_time", f"{cfg.lookback_days} days", "1 day")).agg(F.collect_list("day").alias("days"))
+
 
+def _merged_days(windows: DataFrame) -> DataFrame:
+    """Statistics of each window from those of its days."""
 
-def _window_verdicts(stats: DataFrame, cfg: QU.QualityConfig) -> DataFrame:
-    """Verdicts of each window from its statistics.
+    def total(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda a, d: a + F.coalesce(value(d).cast("double"), F.lit(0.0)))
+
+    each = lambda name: F.transform("days", lambda d: d[name])
+    known = windows.withColumn("_n", total(lambda d: d["n"])).withColumn(
+        "mean", F.when(F.col("_n") > 0, total(lambda d: d["mean"] * d["n"]) / F.col("_n"))
+    )
+    spread = total(lambda d: d["m2"] + d["n"] * F.pow(d["mean"] - F.col("mean"), 2))
+    return known.select(
+        "window", "mean",
+        total(lambda d: d["row_count"]).cast("bigint").alias("row_count"),
+        total(lambda d: d["null_count"]).cast("bigint").alias("null_count"),
+        F.array_min(each("min_value")).alias("min_value"), F.array_max(each("max_value")).alias("max_value"),
+        F.when(F.col("_n") > 0, F.sqrt(spread / F.col("_n"))).alias("stddev"),
+        F.array_min(each("zmin")).alias("_zmin"), F.array_max(each("zmax")).alias("_zmax"),
+    )
+
+
+def _window_verdicts(windows: DataFrame, cfg: QU.QualityConfig) -> DataFrame:
+    """Statistics and verdicts of each window from its days.
 
     A value deviates by more than ``k`` deviations exactly when the largest or
     the smallest value does, so the extremes decide the outlier verdict
@@ -469,7 +498,7 @@ def _window_verdicts(stats: DataFrame, cfg: QU.QualityConfig) -> DataFrame:
     varied = F.col("_zmax") > F.col("_zmin")
     outlier = varied & (((F.col("_zmax") - F.col("mean")) > k) | ((F.col("mean") - F.col("_zmin")) > k))
     out_of_range = (F.col("min_value") < F.lit(cfg.lower)) | (F.col("max_value") > F.lit(cfg.upper))
-    return stats.select(
+    return _merged_days(windows).select(
         F.col("window.start").cast("timestamp_ntz").alias("window_start"),
         F.col("window.end").cast("timestamp_ntz").alias("window_end"),
         "row_count", "null_count", "min_value", "max_value", "mean", "stddev",
@@ -531,19 +560,18 @@ def stream_quality_windows(
 ) -> StreamingQuery:
     """Sliding ``[d - lookback, d)`` quality windows for each midnight ``d``, and their alerts.
 
-    A windowed aggregation with a watermark on the lookback column releases
-    each window once, when the watermark passes its end (append mode). Each
+    Two chained aggregations with a watermark on the lookback column reduce rows
+    to days and days to windows. Each window is released once, when the
+    watermark has passed its end (append mode). Each
     batch's released windows go to ``out/windows`` and their failed verdicts
     to ``out/outbox``, both as partition ``batch_id=N``, so a restart never
-    writes an alert twice. Only the aggregate per window is kept in state.
-    Rows dated after ``not_after`` count in their windows but release none.
+    writes an alert twice. Only the records of open days and windows are kept in
+    state.
+    Rows dated after ``not_after`` count in their windows but release none. A
+    row that comes more than ``delay`` after its day has ended counts nowhere.
     """
-    days = f"{cfg.lookback_days} days"
-    stats = (
-        with_credible_watermark(stream.where(F.col(quote(cfg.ts_col)).isNotNull()), cfg.ts_col, delay, not_after)
-        .groupBy(F.window(F.col(EVENT_TIME), days, "1 day"))
-        .agg(*_window_aggregates(cfg))
-    )
+    dated = stream.where(F.col(quote(cfg.ts_col)).isNotNull())
+    stats = _windows(with_credible_watermark(dated, cfg.ts_col, delay, not_after), cfg)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         windows = _window_verdicts(batch, cfg).persist()
@@ -573,12 +601,7 @@ def close_quality_windows(
     rows = source.where(ts.isNotNull())
     if last[0] is not None:
         rows = rows.where(ts > time_literal(last[0], field_type(source, cfg.ts_col)))
-    stats = (
-        with_event_time(rows, cfg.ts_col)
-        .groupBy(F.window(F.col(EVENT_TIME), f"{cfg.lookback_days} days", "1 day"))
-        .agg(*_window_aggregates(cfg))
-    )
-    windows = _window_verdicts(stats, cfg)
+    windows = _window_verdicts(_windows(with_event_time(rows, cfg.ts_col), cfg), cfg)
     if last[0] is not None:
         windows = windows.where(F.col("window_start") > time_literal(last[0]))
     windows = windows.checkpoint()
