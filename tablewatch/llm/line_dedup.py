@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -23,6 +24,7 @@ from tablewatch.llm.staging import staged
 PAGES = 64
 BITS_PER_KEY = 16
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+COMMON_KEYS = 10_000
 
 
 def line_key(line: bytes, min_chars: int) -> int | None:
@@ -108,14 +110,21 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"page": [page], "again": [zlib.compress(again, 1)]})
 
 
-def suspected_repeats(keys: DataFrame) -> DataFrame:
+def suspected_repeats(keys: DataFrame, total: int, most_bits: int = MOST_BITS) -> DataFrame:
     """The rows of ``keys(doc_id, key, rest)`` whose key may stand in several rows.
 
-    The filter has 16 bits a key, up to 128 MB; beyond that it lets more
-    single keys pass, which costs time and changes no result.
+    ``total`` is their number; the filter has 16 bits for each. Keys that need
+    more than ``most_bits`` (128 MB) are taken in ranges, one filter after the
+    other, so the share of single keys that pass stays small at every size.
     """
-    bits = 1 << int(np.ceil(np.log2(max(1, keys.count() * BITS_PER_KEY))))
-    bits = min(MOST_BITS, max(LEAST_BITS, bits))
+    wanted = max(LEAST_BITS, 1 << int(np.ceil(np.log2(max(1, total * BITS_PER_KEY)))))
+    ranges = max(1, wanted // most_bits)
+    # The filter uses the low bits of both halves, the range high ones.
+    in_range = lambda n: F.pmod(F.shiftright("rest", 40), F.lit(ranges)) == n
+    return reduce(DataFrame.union, (_suspects_of(keys.where(in_range(n)) if ranges > 1 else keys, wanted // ranges) for n in range(ranges)))
+
+
+def _suspects_of(keys: DataFrame, bits: int) -> DataFrame:
     repeats = np.zeros(bits // 8, dtype=np.uint8)
     filled = keys.select("key", "rest").mapInPandas(_filled(bits), "page int, once binary, again binary")
     for page, again in filled.repartition("page").mapInPandas(_merged, "page int, again binary").toLocalIterator():
@@ -127,15 +136,22 @@ def suspected_repeats(keys: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch[in_filter(shared.value, batch["key"].to_numpy(), batch["rest"].to_numpy())]
 
-    return keys.mapInPandas(kept, keys.schema)
+    suspects = staged(keys.mapInPandas(kept, keys.schema), "suspected-lines")
+    shared.destroy()
+    return suspects
 
 
-def repeated_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int, min_chars: int, most_bits: int = MOST_BITS) -> DataFrame:
     """For each document, the keys of the lines it loses: ``doc_id, keys``."""
     keys = staged(docs.select("doc_id", "text").mapInPandas(_keys(min_chars), "doc_id long, key long, rest long"), "line-keys")
-    suspects = suspected_repeats(keys)
+    total = keys.count()
+    suspects = suspected_repeats(keys, total, most_bits)
     repeated = suspects.groupBy("key", "rest").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= min_docs)
-    lost = suspects.join(repeated, ["key", "rest"]).where(~F.col("doc_id").eqNullSafe(F.col("last")))
+    # Fewer than COMMON_KEYS keys can each have more than that share of all rows; they go to the rows, the rows of others to them.
+    common = F.col("n") > total / COMMON_KEYS
+    found = suspects.join(F.broadcast(repeated.where(common)), ["key", "rest"], "left")
+    rest = found.where(F.col("n").isNull()).select(*keys.columns).join(repeated.where(~common), ["key", "rest"])
+    lost = found.where(F.col("n").isNotNull()).unionByName(rest).where(~F.col("doc_id").eqNullSafe(F.col("last")))
     return lost.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
