@@ -127,8 +127,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """The result of :func:`near_duplicates` with ``root``, a fingerprint naming the group."""
-    prints = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    """The result of :func:`near_duplicates` with ``root``, a fingerprint naming the group, and ``text_hash``."""
+    printed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = staged(printed, "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
@@ -147,13 +148,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4)
     stays. All columns of ``docs`` are kept.
     """
     found = _grouped(docs, shingle_words, radius)
-    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("kept"))
-    kept = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.fingerprint").alias("kept_print"))
-    printed = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), fingerprint(F.col("text"), shingle_words).alias("print")
-    )
-    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("print") == F.col("kept_print"))
-    one = printed.join(kept, same, "left_semi").groupBy("doc.doc_id", "print").agg(F.first("doc").alias("doc"))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
+    kept = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    # Rows that share a doc_id are told apart by their text.
+    hashed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64("text").alias("hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash"))
+    one = hashed.join(kept, same, "left_semi").groupBy("doc.doc_id", "hash").agg(F.first("doc").alias("doc"))
     return one.select("doc.*")
-def _quoted(name: str) -> str:
-    return f"`{name}`"
