@@ -16,6 +16,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.staging import staged
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 
@@ -203,7 +205,7 @@ def find_personal_data(docs: DataFrame, least_probability: float = 0.5) -> DataF
     accepts. A null text is an empty one and has no spans; an empty table
     gives an empty result.
     """
-    spans = with_spans(docs)
+    spans = staged(with_spans(docs), "personal-spans")
     model = fit_spans(spans)
 
     def placed(kind: str, found: Column) -> Column:
