@@ -48,12 +48,18 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return bpe.with_tokens(docs, word_vocabulary(), keep=("doc_id", "lang", "source")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
 def in_small_batches(stage):
-    """The stage with texts sent to Python a few megabytes at a time, so that long ones fit in a worker."""
+    """The stage with texts sent to Python a few megabytes at a time, so that long ones fit in a worker.
+
+    The settings must hold until the result is written; :func:`run` restores them.
+    """
 
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
         return stage(spark, docs, folder)
 
     return run_stage
@@ -71,6 +77,11 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents table of ``folder``."""
     docs = spark.read.parquet(table_path(folder, "documents"))
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+    before = {key: spark.conf.get(key) for key in SMALL_BATCHES}
+    try:
+        for name, stage in STAGES:
+            docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return docs
