@@ -42,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that keep stream state, cut lineage or stage intermediate tables put
     them here, because every executor can reach it. When the setting is unset
     and Spark runs in local mode (a single machine, as in tests), a fresh
-    local folder is made and set; on a cluster an unset value is an error.
+    local folder is made for the session; on a cluster an unset value is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -50,9 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     root = tempfile.mkdtemp(prefix="tablewatch-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -22,7 +22,7 @@ from tablewatch.plans import engagement_jobs as EJ
 from tablewatch.plans import quality_jobs as QJ
 from tablewatch.plans import tables
 from tablewatch.sources import sinks
-from tablewatch.sources.files import scan_activity_log, scan_table
+from tablewatch.sources.files import SchemaMismatch, scan_activity_log, scan_table
 
 AS_OF = dt.date(2025, 1, 1)
 FOLDERS = ["odd", "sf0.01"]
@@ -205,11 +205,21 @@ def test_approximate_counts_within_error(spark, folder):
     approx = {r["year_month"]: r["mau_estimate"] for r in tables.approx_monthly_active_users(spark, base).collect()}
     assert set(exact) == set(approx)
     for m, n in exact.items():
-        assert abs(approx[m] - n) <= max(2.0, 0.05 * n)
+        assert abs(approx[m] - n) <= 0.03 * n
     views = {(r[0], r[1]): r[2] for r in tables.product_unique_views(spark, base).collect()}
     est = {(r[0], r[1]): r[2] for r in tables.approx_product_unique_views(spark, base).collect()}
     assert set(views) == set(est)
     assert all(abs(est[k] - v) <= 0.03 * v for k, v in views.items())
+    listed = tables.approx_top_products(spark, base).collect()
+    months = {month for month, _ in views if month is not None}
+    assert {r["year_month"] for r in listed} == months
+    for month in months:
+        exact_views = sorted((n for (m, _), n in views.items() if m == month), reverse=True)
+        own = [r for r in listed if r["year_month"] == month]
+        assert len({r["product_id"] for r in own}) == len(own) == min(3, len(exact_views))
+        for r in own:
+            n = views[month, r["product_id"]]
+            assert n >= 0.9 * exact_views[len(own) - 1] and abs(r["unique_views_estimate"] - n) <= 0.05 * n
 
 
 def test_approximate_quantiles_within_rank_error(spark):
@@ -290,7 +300,16 @@ def test_scaler_scores_later_week_with_fitted_values(spark, scratch):
     sd = math.sqrt(sum((x - mean) ** 2 for x in vals) / len(vals))
     assert math.isclose(fitted[0], mean, rel_tol=1e-9)
     assert math.isclose(fitted[1], sd, rel_tol=1e-9)
-    assert tables.scaler_fit_score(spark, data_dir("sf0.01")).count() >= 0
+    scored = readings.where((F.col("updated_at") >= "2024-12-25") & (F.col("updated_at") < "2025-01-01")).select("row_id", "reading").collect()
+    known = [(r[0], r[1], (r[1] - mean) / sd) for r in scored if r[1] is not None and math.isfinite(r[1])]
+    assert bag(tables.scaler_fit_score(spark, data_dir("sf0.01")).collect()) == bag([r for r in known if abs(r[2]) > 3])
+
+
+def test_a_table_with_another_schema_is_refused(spark, scratch):
+    retyped = scan_table(spark, data_dir("sf0.01")).limit(5).withColumn("reading", F.col("reading").cast("string")).drop("note")
+    retyped.write.parquet(f"{scratch}/sensor_readings.parquet")
+    with pytest.raises(SchemaMismatch, match="column reading is string, declared double; missing column note"):
+        scan_table(spark, scratch)
 
 
 def test_rule_validation_lists_bad_rules(spark):
