@@ -1,17 +1,20 @@
 """Licence detection through a positional index of rare words.
 
-Licence texts are short templates of words. Of each template only its rarest
-words are looked up in a document, rare by the document frequencies of the
-whole corpus. Where their positions agree on one place for the template, its
-key phrases must stand there word for word; the remaining words may differ
-and set the score.
+Licence notices are templates of words, one for each passage. A posting list
+leads from a template's rarest word, rare by the document frequencies of the
+whole corpus, to the template. Only templates reached from a word of the text
+are tried: where the positions of their rare words agree on one place, the key
+phrases must stand there word for word; the remaining words may differ and set
+the score.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,56 +24,58 @@ from pyspark.sql import functions as F
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
 
+def text_words(text: str | None) -> list[bytes]:
+    """Words of a text: runs of ASCII digits and letters (in lower case) and of all non-ASCII characters."""
+    return (text or "").encode().translate(_WORD_BYTES).split()
+
+
 @dataclass(frozen=True)
 class Template:
-    """A licence notice: ``keys`` are the word ranges that must match exactly."""
+    """A passage as ``words``; each of ``keys``, a first word and the words from there, must match exactly."""
 
     label: str
-    text: str
-    keys: tuple[str, ...]
+    words: list[bytes]
+    keys: list[tuple[int, list[bytes]]]
 
 
-# The names under which three licence families are cited: each place of one counts.
-PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+def passage(label: str, text: str) -> Template:
+    """A template from a text whose key phrases stand in double braces."""
+    words: list[bytes] = []
+    keys = []
+    for n, part in enumerate(re.split(r"\{\{|\}\}", text)):
+        if n % 2:
+            keys.append((len(words), text_words(part)))
+        words += text_words(part)
+    return Template(label, words, keys)
 
-# Opening words of common licence notices, with the phrases without which they are not that notice.
-NOTICES = (
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted free of charge",)),
-    Template("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at", ("except in compliance with the license",)),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", ("gnu general public license",)),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
-    Template("mpl", "this source code form is subject to the terms of the mozilla public license", ("mozilla public license",)),
-    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee is hereby granted",)),
-    Template("unlicense", "this is free and unencumbered software released into the public domain", ("released into the public domain",)),
-    Template("cc-by", "licensed under cc by 4 0", ("cc by 4 0",)),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
-    Template("cc-by-nd", "licensed under cc by nd 4 0", ("cc by nd",)),
-)
 
+def known_notices(folder: Path = Path(__file__).with_name("notices")) -> tuple[Template, ...]:
+    """The passages of all notices in ``folder``: a file for each label, with empty lines between passages."""
+    return tuple(passage(file.stem, text) for file in sorted(folder.glob("*.txt")) for text in file.read_text(encoding="utf-8").split("\n\n"))
 
-def text_words(text: str | None) -> list[bytes]:
-    """Words of a text: runs of ASCII digits and letters (in lower case) and of all non-ASCII characters."""
-    return (text or "").encode().translate(_WORD_BYTES).split()
+
+# The names under which three licence families are cited: each place of one counts.
+PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 class PositionalIndex:
-    """Templates by their rarest words, given the number of documents that hold each word."""
-
-    def __init__(self, templates: tuple[Template, ...], documents: dict[bytes, int], anchors: int = 2, least_share: float = 0.5):
-        self.least_share, self.postings, self.entries = least_share, set(), []
-        for template in templates:
-            words = template.text.encode().split()
-            spans = []
-            for key in template.keys:
-                part = key.encode().split()
-                at = next(i for i in range(len(words)) if words[i : i + len(part)] == part)
-                spans.append((at, part))
+    """Templates by their rarest words, given the number of documents that hold each word.
+
+    A place counts if at least ``least_share`` of the template's words stand
+    there: the opening sentence of a passage is enough.
+    """
+
+    def __init__(self, templates: tuple[Template, ...], documents: dict[bytes, int], anchors: int = 2, least_share: float = 0.3):
+        self.least_share, self.templates, self.rare = least_share, templates, []
+        self.postings: dict[bytes, list[int]] = {}
+        for n, template in enumerate(templates):
             # Only words of the key phrases are sure to stand at their place.
-            sure = {i: w for at, part in spans for i, w in enumerate(part, at)}
-            rare = sorted(sure, key=lambda i: (documents.get(sure[i], 0), i))[:anchors]
-            self.postings |= {words[i] for i in rare}
-            self.entries.append((template.label, words, spans, [(i, words[i]) for i in rare]))
+            sure = [(documents.get(word, 0), i, word) for at, key in template.keys for i, word in enumerate(key, at)]
+            self.rare.append([(i, word) for _, i, word in sorted(sure)[:anchors]])
+            for nth, (_, word) in enumerate(self.rare[n]):
+                reached = self.postings.setdefault(word, [])
+                if nth == 0:
+                    reached.append(n)
 
     def places(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
         """Template number, first word and share of equal words of every place found in ``words``."""
@@ -78,13 +83,12 @@ class PositionalIndex:
         for i, word in enumerate(words):
             if word in self.postings:
                 held.setdefault(word, []).append(i)
-        for n, (_, template, spans, rare) in enumerate(self.entries):
-            if not all(word in held for _, word in rare):
-                continue
-            starts = set.intersection(*({i - at for i in held[word]} for at, word in rare))
+        for n in sorted(n for word in held for n in self.postings[word]):
+            starts = set.intersection(*({i - at for i in held.get(word, ())} for at, word in self.rare[n]))
+            template = self.templates[n].words
             for start in sorted(starts):
                 # A negative start is a notice cut off at the head of the text: a key phrase may still stand.
-                if any(start + at < 0 or words[start + at : start + at + len(part)] != part for at, part in spans):
+                if any(start + at < 0 or words[start + at : start + at + len(key)] != key for at, key in self.templates[n].keys):
                     continue
                 share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template)) / len(template)
                 if share >= self.least_share:
@@ -112,7 +116,7 @@ FOUND = (
 )
 
 
-def license_scanner(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[Template, ...] = NOTICES) -> Column:
+def license_scanner(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[Template, ...] | None = None) -> Column:
     """A column of licence findings for the ``text`` of ``docs``, indexed by the word frequencies of all its rows.
 
     The column is a struct: ``n_words``; ``n_base``, ``first_word`` and
@@ -121,10 +125,14 @@ def license_scanner(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     sorted, comma-joined, empty if none); ``score``, the largest share of a
     template's words found in place; and the ``places`` themselves. A null
     text is an empty one. Words are counted from 0; a notice of which only
-    the tail stands in a text starts at word 0.
+    the tail stands in a text starts at word 0. Notices are those of
+    :func:`known_notices` unless given. Texts of any length are searched whole,
+    repeated rows each get their findings, other columns are ignored, and an
+    empty table gives an empty result.
     """
-    templates = tuple(Template(label, phrase, (phrase,)) for phrase, label in phrases.items()) + notices
-    vocabulary = {w for t in templates for w in t.text.encode().split()}
+    cited = tuple(passage(label, f"{{{{{phrase}}}}}") for phrase, label in phrases.items())
+    templates = cited + (known_notices() if notices is None else notices)
+    vocabulary = {word for t in templates for _, key in t.keys for word in key}
     index = PositionalIndex(templates, document_frequencies(docs.select("text"), vocabulary))
     labels, n_phrases = [t.label for t in templates], len(phrases)
 
