@@ -22,7 +22,10 @@ from tablewatch.llm.staging import staged
 from tablewatch.llm.tiles import tile_pairs
 
 SHINGLE_SEED = 42
-TILE_ROWS = 16384
+# Tiles grow with the corpus, so that each is sent to few others, up to 8 MB of fingerprints.
+LEAST_TILE, MOST_TILE = 1 << 14, 1 << 20
+WANTED_TILES = 256
+COMPARED_AT_ONCE = 1 << 19
 
 _SHIFTS = np.arange(16, dtype=np.uint64)
 _LANES = np.uint64(0x0001000100010001)
@@ -78,8 +81,9 @@ def _linked(radius: int):
                 both = np.concatenate((a, b)) if low != high else np.asarray(a)
                 x, y = np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64)
                 label, shift = np.arange(len(both)), len(x) if low != high else 0
-                for at in range(0, len(x), 32):
-                    near = np.bitwise_count(x[at : at + 32, None] ^ y) <= radius
+                step = max(1, COMPARED_AT_ONCE // len(y))
+                for at in range(0, len(x), step):
+                    near = np.bitwise_count(x[at : at + step, None] ^ y) <= radius
                     i, j = np.divmod(np.flatnonzero(near), len(y))
                     if len(i):
                         join_labels(label, i + at, j + shift)
@@ -90,15 +94,18 @@ def _linked(radius: int):
     return of
 
 
-def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int | None = None) -> DataFrame:
     """Edges ``a, b`` that connect all fingerprints linked within ``radius`` bits.
 
     ``distinct`` has one row per fingerprint in column ``fingerprint``. The
     edges are a spanning forest of each tile pair's links, not all links.
+    Tiles hold about ``tile_rows`` fingerprints, by default a number that
+    follows from theirs.
     """
     ones = F.bit_count("fingerprint")
     # At most 65 counts reach the driver: one for each number of set bits.
     sizes = dict(distinct.groupBy(ones).count().collect())
+    tile_rows = tile_rows or min(MOST_TILE, max(LEAST_TILE, sum(sizes.values()) // WANTED_TILES))
     parts = [-(-sizes.get(n, 0) // tile_rows) for n in range(65)]
     start = np.concatenate(([0], np.cumsum(parts))).tolist()
     of = lambda values: F.element_at(F.array(*map(F.lit, values)), ones.cast("int") + 1)
