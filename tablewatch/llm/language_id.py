@@ -163,6 +163,23 @@ def _bucket_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     yield pd.DataFrame({"bucket": np.arange(-1, BUCKETS), "n": np.concatenate(([texts], total))})
 
 
+def _sampled(known: DataFrame, rows: int) -> DataFrame:
+    """``lang, doc_id, text`` of up to ``rows`` documents of each language, those with the smallest hashes of their doc_id.
+
+    Of rows that share language and doc_id one counts. Hashes that are far too
+    large for a language of its size go before the rest is put in order, so
+    that no task orders a whole language.
+    """
+    ids = known.where(F.col("doc_id").isNotNull()).select("lang", "doc_id")
+    # Both this table of one row per language and the chosen ids are written, so that Spark knows their size when it joins them.
+    sizes = staged(ids.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("docs")), "language-sizes")
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    early = ids.join(sizes, "lang").where(place * F.col("docs") <= 2 * rows + 100).select("lang", "doc_id").distinct()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = staged(early.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows).drop("n"), "language-sample-ids")
+    return known.join(chosen, ["lang", "doc_id"], "left_semi").groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+
+
 def fit_languages(
     docs: DataFrame, centroids: int = 4, sample_rows: int = 1000, least_cosine: float = 0.05
 ) -> LanguageModel:
@@ -180,12 +197,10 @@ def fit_languages(
         counts[bucket] = n
     idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.where(F.col("doc_id").isNotNull()).select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
-    sample = staged(known.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi"), "language-sample")
+    sample = staged(_sampled(known, sample_rows), "language-sample")
 
     def learnt(group: pd.DataFrame) -> pd.DataFrame:
-        counted = [(x, c) for x in group.text if (c := gram_counts(x)) is not None]
+        counted = [(x, c) for x in group.sort_values("doc_id").text if (c := gram_counts(x)) is not None]
         found = []
         if counted:
             vectors = np.array([gram_vector(c, idf) for _, c in counted])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from conftest import data_dir
 from tablewatch.llm import bpe, language_id, license_scan, line_dedup, personal_data, quality_model, simhash, source_mix, vector_dedup, vector_search
+from tablewatch.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
 ODD = [(1, None, None, None, "x"), (2, "", "en", "a", "x"), (3, " \n\t ", "en", "a", "x"), (3, " \n\t ", "en", "a", "x"), (None, "word " * 30_000, "en", "b", None)]
@@ -54,6 +55,28 @@ def test_near_duplicates(spark, random):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
 
 
+def test_links_do_not_depend_on_the_tiles(spark, random, monkeypatch):
+    monkeypatch.setattr(simhash, "COMPARED_AT_ONCE", 100)
+    base = random.integers(0, 1 << 63, 150)
+    prints = sorted({int(p) ^ flip for p in base for flip in (0, 0b111, 0b1011 << 40)} | {0, -1, 7})
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    group = {p: p for p in prints}
+    near = {p: [q for q in prints if ((p ^ q) & (1 << 64) - 1).bit_count() <= 3] for p in prints}
+    while group != (group := {p: min(group[q] for q in near[p]) for p in prints}):
+        pass
+    for rows in (7, None):
+        found = connected_components(simhash.fingerprint_links(table, 3, rows)).collect()
+        assert {p: p for p in prints} | {r["node"]: r["root"] for r in found} == group
+
+
+def test_language_samples(spark):
+    rows = [(n % 5000, f"text {n}", "en" if n % 5000 else "de") for n in range(6000)] + [(None, "x", "fr"), (3, "y", "es"), (3, "z", "es")]
+    sample = language_id._sampled(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 300)
+    smallest = spark.range(1, 5000).orderBy(F.xxhash64("id")).limit(300).collect()
+    ids = [(r["lang"], r["doc_id"]) for r in sample.collect()]
+    assert sorted(ids) == sorted([("de", 0), ("es", 3), *(("en", r[0]) for r in smallest)])
+
+
 def test_vectors(spark, random):
     x = random.normal(size=(300, 16))
     x[200:] = x[:100] + random.normal(size=(100, 16)) * 0.05
