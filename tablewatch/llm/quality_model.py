@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.llm.staging import hashed_sample
+
 STATISTICS = (
     "log_bytes", "log_words", "word_length", "non_ascii", "upper", "lower", "digits", "blanks", "line_ends",
     "sentence_marks", "bars", "other_marks", "top_mark", "distinct_words", "top_word", "distinct_pairs", "distinct_lines", "marked_words",
@@ -122,7 +124,7 @@ def fit_quality(measured: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     Without any labelled row, every document scores one half.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("mark"))
-    chosen = measured.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "mark").limit(sample_rows)
+    chosen = hashed_sample(measured.join(marked, "doc_id"), "doc_id", "mark", most=sample_rows, total=marked.count(), label="marked-documents")
     rows = chosen.select("statistics", "mark").toPandas()
     if rows.empty:
         return Forest(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablewatch.llm.staging import staged
+from tablewatch.llm.staging import hashed_sample, staged
 from tablewatch.llm.vectors import usable_vector
 
 ROW_TILE = 4096
@@ -109,7 +109,8 @@ def _close_pairs(q: np.ndarray, x: np.ndarray, who: np.ndarray, k: int) -> np.nd
 
 def _found_in_cells(rows: DataFrame, asked: DataFrame, length: int, total: int, k: int, share: float, codes: int, sample_rows: int) -> DataFrame:
     """Candidates for each of ``asked`` among the ``total`` rows, the nearest ``k`` of every tile; all vectors have ``length``."""
-    sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()], dtype=np.float64)
+    sample = hashed_sample(rows, "vec_id", most=sample_rows, total=total, label="codebook-sample").select("vector").toArrow()
+    sample = sample["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
     half = length // 2
     left, right = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
 
@@ -139,7 +140,9 @@ def _found_in_cells(rows: DataFrame, asked: DataFrame, length: int, total: int,
     asked_tiles = visiting.groupBy("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_tiles)).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "key", "vector", "cells")).alias("queries")
     )
-    pairs = asked_tiles.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), (tiles - 1).cast("long")))).join(row_tiles, ["part", "tile"])
+    asked_tiles = asked_tiles.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), (tiles - 1).cast("long"))))
+    # Spark judges the queries by their size before each was copied to all cells it visits, and would gather them in the driver.
+    pairs = asked_tiles.join(row_tiles.hint("merge"), ["part", "tile"])
     return pairs.select("queries", "rows").mapInPandas(_nearest(k), FOUND)
 
 

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewatch.llm import queries, vector_search
+from tablewatch.llm.staging import hashed_sample
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score double"
 
@@ -70,3 +72,26 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     for query in (queries.nearest_embeddings, queries.near_duplicate_embeddings, queries.coded_embeddings):
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_sample_for_the_codebooks_does_not_grow_with_the_table(spark):
+    random = np.random.default_rng(4)
+    rows = [(n, v.tolist()) for n, v in enumerate(random.normal(size=(8000, 64)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(16)
+    conf = spark.sparkContext._jsc.sc().conf()
+    usual, joins = conf.get("spark.driver.maxResultSize", "1g"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conf.set("spark.driver.maxResultSize", "1m")  # all vectors take 4 MB
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = vector_search.nearest_neighbours(vectors, vectors.where("vec_id < 5"), k=3, codes=8, sample_rows=500).collect()
+    finally:
+        conf.set("spark.driver.maxResultSize", usual)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    assert len(found) == 15
+
+
+def test_hashed_sample_is_the_same_on_repeated_keys(spark):
+    keys = spark.range(3000).selectExpr("id", "id % 7 as other").union(spark.range(1).selectExpr("5L", "explode(sequence(1L, 900L))"))
+    for rows, total in ((keys, 3900), (keys.where("id = 5"), 901)):
+        wanted = rows.orderBy(F.xxhash64("id"), "id", "other").limit(100).collect()
+        assert hashed_sample(rows, "id", "other", most=100, total=total, label="sample").collect() == wanted
