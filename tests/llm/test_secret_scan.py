@@ -5,7 +5,9 @@ import random
 import re
 import string
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewatch.llm import queries, secret_scan
 
@@ -68,3 +70,26 @@ def test_without_labels_only_exact_formats_count(spark):
     docs = spark.createDataFrame([(1, f"{'x9Y' * 8} AKIA{'A1' * 9}")], "doc_id long, text string")
     found = secret_scan.find_secrets(docs)
     assert [s["kind"] for s in found.first()["spans"]] == ["access"] and secret_scan.find_secrets(docs.limit(0)).count() == 0
+
+
+def labelled_findings(spark, luck, secrets, harmless):
+    rows = [("use ", token(luck), " now", 1) for _ in range(secrets)]
+    rows += [("see ", f"first{n}.last{n}@mail{n}.example.com", " now", 0) for n in range(harmless)]
+    return spark.createDataFrame(rows, "before string, value string, after string, secret int")
+
+
+def test_every_labelled_finding_counts(spark, luck):
+    known = labelled_findings(spark, luck, 2100, 20).withColumn("hash", F.xxhash64("before", "value", "after")).cache()
+    last = known.where("secret = 1").orderBy(F.desc("hash")).limit(60).agg(F.min("hash")).first()[0]
+    every, fewer = secret_scan.fit_secrets(known), secret_scan.fit_secrets(known.where((F.col("secret") == 0) | (F.col("hash") < last)))
+    assert not np.array_equal(every.parameters(), fewer.parameters())
+
+
+def test_shards_agree_on_one_network(spark, luck):
+    known = labelled_findings(spark, luck, 700, 90)
+    model = secret_scan.fit_secrets(known, shard_rows=100)
+    again = secret_scan.fit_secrets(known.repartition(5), shard_rows=100)
+    assert np.array_equal(model.parameters(), again.parameters()) and model.threshold == again.threshold
+    unseen = [secret_scan.encoded("use ", token(luck), " now") for _ in range(100)]
+    harmless = [secret_scan.encoded("see ", f"a{n}.b{n}@mail{n}.example.com", " now") for n in range(100)]
+    assert model.accepts(unseen).sum() >= 90 and model.accepts(harmless).sum() <= 2
