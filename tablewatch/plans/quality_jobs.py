@@ -187,19 +187,14 @@ def window_statistics(
             F.col("_n"),
         ).otherwise(F.lit(0)),
     )
-    scored = values.join(per_day, "_day").select("_day", "_w", hits.alias("_hits"))
+    scored = values.join(per_day, "_day").select("_day", hits.alias("_hits"))
+    # Only numbers are aggregated: to keep an array as well, Spark would sort all rows of a task with their arrays.
     outl = (
         scored.groupBy("_day")
-        .agg(*[F.sum(F.col("_hits")[i]).alias(f"h{i}") for i in range(k)], F.first("_w").alias("_w"))
+        .agg(*[F.sum(F.col("_hits")[i]).alias(f"h{i}") for i in range(k)])
         .select(
             F.inline(
-                F.transform(
-                    "_w",
-                    lambda w, i: F.struct(
-                        F.date_add(F.col("_day"), w["_k"]).alias("run_date"),
-                        F.element_at(F.array(*[F.col(f"h{j}") for j in range(k)]), i + 1).alias("hits"),
-                    ),
-                )
+                F.array(*[F.struct(F.date_add("_day", i + 1).alias("run_date"), F.col(f"h{i}").alias("hits")) for i in range(k)])
             )
         )
         .groupBy("run_date")

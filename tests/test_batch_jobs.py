@@ -368,3 +368,12 @@ def test_drift_compares_non_overlapping_weeks(spark):
             or ratio < 0.5 or ratio > 2.0
         )
         assert r["drifted"] == want
+
+
+def test_outliers_are_counted_without_sorting_the_rows(spark):
+    day = dt.date(2024, 5, 1)
+    days = spark.createDataFrame([(day, 40, 0, 0.0, 90.0, 0, 0, 40, 2.25, 7897.5, 0)], QJ.DAYS)
+    values = spark.createDataFrame([(day, 0.0, 39), (day, 90.0, 1)], QJ.VALUES)
+    found = QJ.window_statistics(days, values, QU.QualityConfig())
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["run_date"]: r["outlier_count"] for r in found.collect()} == {day + dt.timedelta(days=n): 1 for n in range(1, 8)}
